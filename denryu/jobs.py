@@ -512,3 +512,133 @@ def intertie_day_profile(spark: SparkSession, folder: str, asset_code: str = "
         latest = facts.where(F.col("asset_code") == asset_code).agg(F.max("market_ts_jst").alias("t")).first()["t"]
         day = (latest - dt.timedelta(minutes=5)).date() if latest is not None else dt.date(2000, 1, 1)
     return QY.intertie_day_profile(facts, assets, asset_code, day)
+
+
+# ---------------------------------------------------------------- stored tables from text rows
+
+
+def text_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One snapshot row per text-table file (the file's path stands for its version)."""
+    from denryu.functions import stable_id
+    from denryu.plans.star import SNAPSHOT_SCHEMA
+
+    parts = []
+    for s in SOURCES:
+        t = text_table(spark, folder, s).select("source_file", "biz_date", "fetched_at").distinct()
+        parts.append(t.select(
+            stable_id(F.lit(s), "biz_date", "source_file").alias("snapshot_id"),
+            F.lit(s).alias("source_name"),
+            "biz_date",
+            F.lit(None).cast("string").alias("raw_sha256"),
+            F.regexp_extract("source_file", r"^/landing/(.*)$", 1).alias("raw_relpath"),
+            F.regexp_extract("source_file", r"([^/]+)$", 1).alias("raw_filename"),
+            "fetched_at",
+        ))
+    cols = [f.split(" ")[0] for f in SNAPSHOT_SCHEMA.split(", ")]
+    out = reduce(DataFrame.unionByName, parts)
+    for c in cols:
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None))
+    return out.select(*cols)
+
+
+def store_text_loads(spark: SparkSession, folder: str, warehouse=None):
+    """Load every feed's text rows into a warehouse (dimensions, assets, snapshots, facts)."""
+    from denryu.plans.star import Warehouse
+    from denryu.session import new_run_dir
+
+    wh = warehouse or Warehouse(spark, new_run_dir(spark, "text-star"))
+    wh.init_tables(read_table(spark, folder, "asset_dim"))
+    wh.overwrite("dim_market", M.upsert_market(wh.read("dim_market"), market_seed(spark)))
+    snaps = text_snapshots(spark, folder)
+    wh.overwrite("source_snapshot", snaps)
+    clock = run_clock(spark, folder)
+    assets = wh.read("dim_asset")
+    builders = {
+        "occto_intertie": lambda r: M.intertie_assets(r, "asset_code"),
+        "occto_trunk": M.trunk_assets,
+        "occto_generation_unit": M.generation_assets,
+    }
+    gated = {s: L.gate_feed(text_table(spark, folder, s), FEEDS[s]) for s in SOURCES}
+    asset_rows = reduce(DataFrame.unionByName, [builders[s](gated[s].passing) for s in builders])
+    wh.overwrite("dim_asset", M.upsert_asset(assets, asset_rows, clock))
+    assets = wh.read("dim_asset")
+    markets = wh.read("dim_market").select("market_code", "market_id")
+    for s in SOURCES:
+        facts = L.FACT_BUILDERS[s](gated[s].passing)
+        facts = facts.join(
+            snaps.where(F.col("source_name") == s).select(
+                F.concat(F.lit("/landing/"), F.col("raw_relpath")).alias("source_file"), "snapshot_id"
+            ),
+            "source_file",
+            "left",
+        )
+        if "market_code" in facts.columns:
+            facts = facts.join(F.broadcast(markets), "market_code", "left")
+        if s in builders:
+            atype = {"occto_intertie": "intertie", "occto_trunk": "trunk_line"}.get(s, "generation_unit")
+            ids = assets.where(F.col("asset_type") == atype).select("asset_code", "asset_id")
+            facts = facts.join(ids, "asset_code", "left")
+        wh.merge_facts(FEEDS[s].fact_table, facts)
+    return wh
+
+
+def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared-constraint violations of the fact rows the loads would write, per table and rule."""
+    from denryu.plans.audit import table_constraints as check
+    from denryu.plans.star import FACT_MERGE_KEYS
+    from denryu.raw_jobs import upsert_snapshot
+
+    facts = {FEEDS[s].fact_table: _facts(spark, folder, s) for s in SOURCES}
+    not_null = {
+        "fact_spot_30m": ["market_ts_jst", "market_code", "area_id", "area_name", "source_file", "fetched_at"],
+        "fact_intraday_30m": ["market_ts_jst", "market_code", "contract_count", "source_file", "fetched_at"],
+        "fact_reserve_ratio_30m": ["market_ts_jst", "area_id", "area_name", "block_no", "source_file", "fetched_at"],
+        "fact_intertie_flow_5m": ["market_ts_jst", "asset_code", "actual_flow_mw", "source_file", "fetched_at"],
+        "fact_trunk_flow_30m": ["market_ts_jst", "asset_code", "area_id", "flow_mw", "source_file", "fetched_at"],
+        "fact_generation_unit_30m": ["market_ts_jst", "asset_code", "area_id", "source_file", "fetched_at"],
+    }
+    assets = upsert_asset(spark, folder)
+    facts = {
+        t: (df.withColumn("asset_type", F.lit({"fact_trunk_flow_30m": "trunk_line",
+                                                "fact_generation_unit_30m": "generation_unit"}[t]))
+            if t in ("fact_trunk_flow_30m", "fact_generation_unit_30m") else df)
+        for t, df in facts.items()
+    }
+    return check(facts, FACT_MERGE_KEYS, not_null, area_seed(spark), assets, upsert_snapshot(spark, folder))
+
+
+def apply_retention(spark: SparkSession, folder: str, as_of: dt.date | None = None, days: int = 3650) -> DataFrame:
+    """Kept and dropped rows per stored table after the retention window, as of a day.
+
+    The default day is the latest business day in the fetch log.
+    """
+    from denryu.plans.audit import apply_retention as retain
+    from denryu.plans.star import Warehouse
+    from denryu.session import new_run_dir
+
+    if as_of is None:
+        as_of = read_table(spark, folder, "fetch_log").agg(F.max("biz_date").alias("d")).first()["d"]
+    source = store_text_loads(spark, folder)
+    target = Warehouse(spark, new_run_dir(spark, "retained"))
+    return retain(source, target, as_of, days)
+
+
+def export_csv(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """The day-ahead query result as CSV lines (header first), also written as a file."""
+    from denryu.session import checkpoint, new_run_dir
+    from denryu.sources.export import csv_lines, write_csv
+
+    result = checkpoint(query_spot(spark, folder, **params))
+    write_csv(result, new_run_dir(spark, "export-csv"))
+    return csv_lines(result)
+
+
+def export_json(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """The day-ahead query result as JSON objects (nulls kept), also written as a file."""
+    from denryu.session import checkpoint, new_run_dir
+    from denryu.sources.export import json_objects, write_json
+
+    result = checkpoint(query_spot(spark, folder, **params))
+    write_json(result, new_run_dir(spark, "export-json"))
+    return json_objects(result)

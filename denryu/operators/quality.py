@@ -195,7 +195,7 @@ def schema_drift(headers: DataFrame, expected: dict[str, tuple[str, ...]], patte
     observed = F.col("observed_columns")
     missing = F.array_except(exp, observed)
     unexpected = F.filter(
-        F.array_except(observed, exp), lambda c: F.when(pat.isNull(), F.lit(True)).otherwise(~c.rlike(pat))
+        F.array_except(observed, exp), lambda c: F.when(pat.isNull(), F.lit(True)).otherwise(~F.regexp_like(c, pat))
     )
     found = F.array_union(
         F.transform(missing, lambda c: F.struct(c.alias("column_name"), F.lit("missing").alias("kind"))),

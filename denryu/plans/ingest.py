@@ -37,7 +37,7 @@ from denryu.operators.merge import (
 )
 from denryu.operators.quality import findings, schema_drift
 from denryu.plans.load import FACT_BUILDERS, gate_feed
-from denryu.plans.star import Warehouse
+from denryu.plans.star import SNAPSHOT_SCHEMA, Warehouse
 from denryu.session import checkpoint
 from denryu.sources.decode import csv_lines, schema_signature
 from denryu.sources.landing import manifest_with_lineage
@@ -161,7 +161,8 @@ class FeedIngest:
     facts: DataFrame | None  # fact rows written (natural keys), or None on a dry run
 
 
-def _snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fetch_log: DataFrame) -> DataFrame:
+def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fetch_log: DataFrame, *,
+                  require_fetch: bool = False) -> DataFrame:
     """Snapshot rows of accepted files, folded over their fetch rows in fetch order.
 
     Same key again: fetch time, headers, signature, status and content type take the new
@@ -190,7 +191,7 @@ def _snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, f
         .select("path", "source_name", "biz_date", "raw_sha256", "raw_relpath", "raw_filename", "raw_size_bytes",
                 F.col("fetched_at").alias("manifest_fetched_at"))
     )
-    per_fetch = files.join(fetch_rows, "path", "left")
+    per_fetch = files.join(fetch_rows, "path", "inner" if require_fetch else "left")
     order = F.struct(F.coalesce(F.col("fetched_at"), F.col("manifest_fetched_at")), F.col("fetch_id"))
     key = ["source_name", "biz_date", "raw_sha256", "raw_relpath"]
     folded = per_fetch.groupBy(*key).agg(
@@ -327,7 +328,7 @@ def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, s
         incoming = market_seed(spark).where(F.col("market_code") == source_name)
         warehouse.overwrite("dim_market", upsert_market(stored_markets, incoming))
     accepted = status.where(F.col("status") == "loaded").select("path")
-    snaps = checkpoint(_snapshot_rows(manifest, lines, accepted, fetch_log))
+    snaps = checkpoint(snapshot_rows(manifest, lines, accepted, fetch_log))
     warehouse.overwrite("source_snapshot", merge_snapshots(warehouse.read("source_snapshot"), snaps.drop("path")))
 
     passing = gated.passing

@@ -102,9 +102,19 @@ class Warehouse:
             return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
         return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
 
+    def conform(self, table: str, df: DataFrame) -> DataFrame:
+        """Columns of ``df`` cast to the table's declared schema; absent ones become null."""
+        fields = self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema.fields
+        return df.select(
+            *[
+                (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in fields
+            ]
+        )
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a whole (small) table; the input is materialised first so it may read the table."""
-        out = checkpoint(df.select(*[f.name for f in self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema]))
+        out = checkpoint(self.conform(table, df))
         out.coalesce(max(1, min(8, out.rdd.getNumPartitions()))).write.mode("overwrite").parquet(self.path(table))
 
     def merge_facts(self, table: str, incoming: DataFrame) -> list[str]:
@@ -114,11 +124,7 @@ class Warehouse:
         """
         key = FACT_MERGE_KEYS[table]
         cols = [f.name for f in self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema]
-        incoming = incoming.withColumn("ts_month", F.date_format("market_ts_jst", "yyyy-MM"))
-        for c in cols:
-            if c not in incoming.columns:
-                incoming = incoming.withColumn(c, F.lit(None))
-        incoming = incoming.select(*cols)
+        incoming = self.conform(table, incoming.withColumn("ts_month", F.date_format("market_ts_jst", "yyyy-MM")))
         months = sorted(r["ts_month"] for r in incoming.select("ts_month").distinct().collect())
         if not months:
             return []

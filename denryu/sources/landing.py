@@ -49,7 +49,7 @@ def raw_scan(landed: DataFrame) -> DataFrame:
     return landed.where(m).select(
         "path",
         F.regexp_extract(p, _PATH, 1).alias("source_name"),
-        F.try_to_date(F.regexp_extract(p, _PATH, 2), F.lit("yyyy-MM-dd")).alias("biz_date"),
+        F.try_to_date(F.regexp_extract(p, _PATH, 2), "yyyy-MM-dd").alias("biz_date"),
         F.when(version != "", version).alias("version"),
         F.regexp_extract(p, _PATH, 4).alias("raw_filename"),
         F.regexp_extract(p, r"^/landing/(.*)$", 1).alias("raw_relpath"),
