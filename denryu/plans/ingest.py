@@ -277,7 +277,7 @@ def _asset_rows(source_name: str, rows: DataFrame) -> DataFrame | None:
 
 
 def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, source_name: str, *,
-                clock: Column | None = None, dry_run: bool = False) -> FeedIngest:
+                clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> FeedIngest:
     """Ingest every landed file of one feed (all business days in one job)."""
     spark = warehouse.spark
     spec = FEEDS[source_name]
@@ -348,7 +348,7 @@ def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, s
         asset_type = {"occto_intertie": "intertie", "occto_trunk": "trunk_line"}.get(source_name, "generation_unit")
         ids = assets.where(F.col("asset_type") == asset_type).select("asset_code", "asset_id")
         facts = facts.join(ids, "asset_code", "left")
-    warehouse.merge_facts(spec.fact_table, facts)
+    warehouse.merge_facts(spec.fact_table, facts, ordered=ordered_merge)
     return FeedIngest(source_name, status, warehouse.read(spec.fact_table))
 
 
@@ -388,13 +388,56 @@ def ingest_result(warehouse: Warehouse, source_name: str) -> DataFrame:
 
 
 def ingest_sources(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, sources: tuple[str, ...] = SOURCES,
-                   *, clock: Column | None = None, dry_run: bool = False) -> DataFrame:
+                   *, clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> DataFrame:
     """Ingest several feeds; one per-file status table for all of them."""
     statuses = [
-        ingest_feed(warehouse, landed, fetch_log, s, clock=clock, dry_run=dry_run).status for s in sources
+        ingest_feed(warehouse, landed, fetch_log, s, clock=clock, dry_run=dry_run, ordered_merge=ordered_merge).status
+        for s in sources
     ]
     return reduce(DataFrame.unionByName, statuses, warehouse.spark.createDataFrame([], STATUS_SCHEMA))
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
+
+
+def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, days: DataFrame,
+                 sources: tuple[str, ...] = SOURCES, *, dry_run: bool = False,
+                 clock: Column | None = None) -> DataFrame:
+    """Ingest the selected feeds over a run's business days; one status row per file.
+
+    ``days`` has one ``biz_date`` per run day (see :func:`denryu.plans.runs.date_spine`).
+    Files count when their path names a selected source and a run day.  Planned
+    source-days without their files are reported with status ``missing`` and a null path.
+    Dimensions are written first, then snapshots and assets, then facts; a dry run writes
+    nothing and reports passing files as ``skipped``.
+    """
+    from denryu.plans.runs import delivery_check, delivery_plan
+    from denryu.sources.landing import raw_scan
+
+    src = F.regexp_extract(F.col("path"), r"^/landing/([^/]+)/", 1)
+    day = F.try_to_date(F.regexp_extract(F.col("path"), r"^/landing/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    run_days = days.select("biz_date").distinct()
+    selected = (
+        landed.where(src.isin(*sources))
+        .withColumn("_day", day)
+        .join(F.broadcast(run_days.withColumnRenamed("biz_date", "_day")), "_day", "left_semi")
+        .drop("_day")
+    )
+    status = ingest_sources(warehouse, selected, fetch_log, sources, clock=clock, dry_run=dry_run)
+    status = checkpoint(status)
+    pairs = run_days.crossJoin(
+        warehouse.spark.createDataFrame([(s,) for s in sources], "source_name string")
+    )
+    plan = delivery_plan(pairs)
+    scanned = raw_scan(selected.drop("content"))
+    missing = delivery_check(plan, scanned, status.select("path", "row_count")).where(F.col("reason") == "missing")
+    report = missing.select(
+        "source_name",
+        F.lit(None).cast("string").alias("path"),
+        "biz_date",
+        F.lit("missing").alias("status"),
+        F.lit(None).cast("string").alias("failed_rule"),
+        F.lit(0).cast("long").alias("row_count"),
+    ).distinct()
+    return status.unionByName(report)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denryu.operators.lookups import AREA_SCHEMA
-from denryu.operators.merge import replace_by_key, seed_areas
+from denryu.operators.merge import latest_per_key, replace_by_key, seed_areas
 from denryu.session import checkpoint
 from denryu.specs import STAR_KEYS
 
@@ -94,7 +94,7 @@ class Warehouse:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
+        return bool(fs.exists(hpath))
 
     def read(self, table: str) -> DataFrame:
         """The stored table, or an empty table of its declared schema when absent."""
@@ -117,10 +117,13 @@ class Warehouse:
         out = checkpoint(self.conform(table, df))
         out.coalesce(max(1, min(8, out.rdd.getNumPartitions()))).write.mode("overwrite").parquet(self.path(table))
 
-    def merge_facts(self, table: str, incoming: DataFrame) -> list[str]:
+    def merge_facts(self, table: str, incoming: DataFrame, ordered: bool = False) -> list[str]:
         """Merge one-row-per-key facts into a fact table, rewriting only touched months.
 
-        Returns the month partitions written.  Stored keys the batch lacks stay unchanged.
+        By default the batch wins for every key it carries (the last load wins).  With
+        ``ordered`` a stored row is kept when its file is later by ``(fetched_at,
+        source_file)``, so batches may arrive in any order.  Returns the months written;
+        stored keys the batch lacks stay unchanged.
         """
         key = FACT_MERGE_KEYS[table]
         cols = [f.name for f in self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema]
@@ -129,9 +132,14 @@ class Warehouse:
         if not months:
             return []
         stored = self.read(table).where(F.col("ts_month").isin(months))
-        merged = checkpoint(replace_by_key(stored, incoming, key).select(*cols))
+        if ordered:
+            both = stored.unionByName(incoming).withColumn("row_no", F.lit(0))
+            merged = checkpoint(latest_per_key(both, key).select(*cols))
+        else:
+            merged = checkpoint(replace_by_key(stored, incoming, key).select(*cols))
         (
-            merged.repartition("ts_month")
+            # Range partitioning splits a heavy month over many tasks and keeps files time-sorted.
+            merged.repartitionByRange("ts_month", "market_ts_jst")
             .sortWithinPartitions("ts_month", "market_ts_jst")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
