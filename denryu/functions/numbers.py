@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Commas and any Unicode white space (U+3000 included) are dropped before parsing.
-_STRIP = r"(?U)[,\s]"
+_DROP = (
+    ",\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal literal with ASCII digits; Spark's cast alone would also take 1d or 0x1p3.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL = r"^(?i)[+-]?(nan|infinity)$"
@@ -20,7 +23,7 @@ def clean_numeric(col: Column | str) -> Column:
     range check can reject them.
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = F.regexp_replace(c, _STRIP, "")
+    s = F.translate(c, _DROP, "")
     special = s.rlike(_SPECIAL)
     negative = s.startswith("-")
     special_value = (

@@ -15,33 +15,29 @@ from pyspark.sql import functions as F
 _MAX_SLOT_CODE = 50_000_000
 
 
+# Unicode white space, as Python's str.strip removes it (``trim`` only removes ASCII space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_DATE_SHAPE = r"^[0-9]{4}([/-])[0-9]{1,2}\1[0-9]{1,2}$"
+_CLOCK_SHAPE = r"^(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]|24:00)$"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def ustrip(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (``trim`` only strips ASCII space)."""
-    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
-
-
-def _midnight(y: Column, m: Column, d: Column) -> Column:
-    return F.try_make_timestamp_ntz(
-        y.try_cast("int"), m.try_cast("int"), d.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
-    )
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def parse_day(col: Column | str) -> Column:
     """Midnight of a ``Y/M/D`` or ``Y-M-D`` date text (trimmed, one- or two-digit fields), or null."""
     s = ustrip(col)
-    slash = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-    dash = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-    return F.when(
-        s.rlike(slash),
-        _midnight(F.regexp_extract(s, slash, 1), F.regexp_extract(s, slash, 2), F.regexp_extract(s, slash, 3)),
-    ).when(
-        s.rlike(dash),
-        _midnight(F.regexp_extract(s, dash, 1), F.regexp_extract(s, dash, 2), F.regexp_extract(s, dash, 3)),
-    )
+    day = F.coalesce(F.try_to_date(s, "yyyy/M/d"), F.try_to_date(s, "yyyy-M-d"))
+    return F.when(s.rlike(_DATE_SHAPE), day.cast("timestamp_ntz"))
 
 
 def slot_code_ts(date_col: Column | str, code_col: Column | str, interval_minutes: int = 30) -> tuple[Column, Column]:
@@ -61,27 +57,22 @@ def slot_code_ts(date_col: Column | str, code_col: Column | str, interval_minute
     return ts, ts.isNull()
 
 
-def clock_label_ts(date_col: Column | str, label_col: Column | str) -> tuple[Column, Column]:
+def clock_label_ts(date_col: Column | str, label_col: Column | str, *, day: Column | None = None) -> tuple[Column, Column]:
     """Date plus an ``HH:MM`` label (``[kWh]`` removed, trimmed); ``24:00`` is the next midnight.
 
     ``24:30``, ``0:30``, ``12:3`` and ``25:00`` are errors.  Returns ``(market_ts_jst, error)``.
+    ``day`` may pass an already parsed midnight (for wide rows, parsed once per row).
     """
-    day = parse_day(date_col)
+    day = parse_day(date_col) if day is None else day
     label = ustrip(F.replace(_c(label_col), F.lit("[kWh]"), F.lit("")))
-    well_formed = label.rlike(r"^[0-9]{2}:[0-9]{2}$")
-    hour = F.substring(label, 1, 2).try_cast("int")
-    minute = F.substring(label, 4, 2).try_cast("int")
-    minutes = (
-        F.when(well_formed & (hour == 24) & (minute == 0), F.lit(1440))
-        .when(well_formed & (hour <= 23) & (minute <= 59), hour * 60 + minute)
-    )
-    ts = F.when(day.isNotNull() & minutes.isNotNull(), F.timestamp_add("MINUTE", minutes, day))
+    minutes = F.substring(label, 1, 2).try_cast("int") * 60 + F.substring(label, 4, 2).try_cast("int")
+    ts = F.when(day.isNotNull() & label.rlike(_CLOCK_SHAPE), F.timestamp_add("MINUTE", minutes, day))
     return ts, ts.isNull()
 
 
 def lenient_datetime(col: Column | str) -> Column:
     """``Y/M/D H:M`` or ``Y-M-D H:M`` text as a timestamp, else null (seconds included)."""
-    s = F.translate(ustrip(col), "　", " ")
+    s = F.translate(ustrip(col), "\u3000", " ")
     slash = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?U)\s+([0-9]{1,2}):([0-9]{1,2})$"
     dash = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?U)\s+([0-9]{1,2}):([0-9]{1,2})$"
 

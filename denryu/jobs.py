@@ -442,8 +442,13 @@ def load_generation(spark: SparkSession, folder: str) -> DataFrame:
     return _facts(spark, folder, "occto_generation_unit")
 
 
-def _assets_after_load(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    gated = L.gate_feed(text_table(spark, folder, source_name), FEEDS[source_name])
+def _gated(spark: SparkSession, folder: str, source_name: str) -> L.GatedFeed:
+    return L.gate_feed(text_table(spark, folder, source_name), FEEDS[source_name])
+
+
+def _assets_after_load(spark: SparkSession, folder: str, source_name: str,
+                       gated: L.GatedFeed | None = None) -> DataFrame:
+    gated = gated or _gated(spark, folder, source_name)
     builders = {
         "occto_intertie": lambda r: M.intertie_assets(r, "asset_code"),
         "occto_trunk": M.trunk_assets,
@@ -479,22 +484,25 @@ def query_reserve_ratio(spark: SparkSession, folder: str, **params) -> DataFrame
 def query_intertie_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Intertie flows with both end areas, newest first."""
     areas, _ = _dims(spark)
-    assets = _assets_after_load(spark, folder, "occto_intertie")
-    return QY.query_intertie_flow(load_intertie(spark, folder), assets, areas, **params)
+    gated = _gated(spark, folder, "occto_intertie")
+    assets = _assets_after_load(spark, folder, "occto_intertie", gated)
+    return QY.query_intertie_flow(L.FACT_BUILDERS["occto_intertie"](gated.passing), assets, areas, **params)
 
 
 def query_trunk_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Trunk-line flows by area and line, newest first."""
     areas, _ = _dims(spark)
-    assets = _assets_after_load(spark, folder, "occto_trunk")
-    return QY.query_trunk_flow(load_trunk(spark, folder), assets, areas, **params)
+    gated = _gated(spark, folder, "occto_trunk")
+    assets = _assets_after_load(spark, folder, "occto_trunk", gated)
+    return QY.query_trunk_flow(L.FACT_BUILDERS["occto_trunk"](gated.passing), assets, areas, **params)
 
 
 def query_generation_unit(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Unit generation with fuel, daily total and update time, newest first."""
     areas, _ = _dims(spark)
-    assets = _assets_after_load(spark, folder, "occto_generation_unit")
-    return QY.query_generation_unit(load_generation(spark, folder), assets, areas, **params)
+    gated = _gated(spark, folder, "occto_generation_unit")
+    assets = _assets_after_load(spark, folder, "occto_generation_unit", gated)
+    return QY.query_generation_unit(L.FACT_BUILDERS["occto_generation_unit"](gated.passing), assets, areas, **params)
 
 
 def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,8 +514,9 @@ def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
 def intertie_day_profile(spark: SparkSession, folder: str, asset_code: str = "北海道・本州間電力連系設備",
                          day: dt.date | str | None = None) -> DataFrame:
     """Every 5-minute flow of one line over one day; the default day is the line's latest."""
-    facts = load_intertie(spark, folder)
-    assets = _assets_after_load(spark, folder, "occto_intertie")
+    gated = _gated(spark, folder, "occto_intertie")
+    facts = L.intertie_facts(gated.passing)
+    assets = _assets_after_load(spark, folder, "occto_intertie", gated)
     if day is None:
         latest = facts.where(F.col("asset_code") == asset_code).agg(F.max("market_ts_jst").alias("t")).first()["t"]
         day = (latest - dt.timedelta(minutes=5)).date() if latest is not None else dt.date(2000, 1, 1)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from denryu.functions import clean_numeric, clock_label_ts, composite_code, lenient_datetime, slot_code_ts
+from denryu.functions import clean_numeric, clock_label_ts, composite_code, lenient_datetime, parse_day, slot_code_ts
 from denryu.operators.files import join_file_table
 from denryu.operators.lookups import intertie_from, intertie_to
 from denryu.specs import GENERATION, INTERTIE, INTRADAY, MARKET_AREAS, RESERVE, SPOT, TRUNK
@@ -243,11 +243,12 @@ def _normalize_wide(text: DataFrame, source_name: str, pattern: str, select_cols
     exploded = text.select(
         *FILE_COLS,
         "target_date",
+        parse_day("target_date").alias("_day"),
         *select_cols,
         F.coalesce(F.size(cells) > 0, F.lit(False)).alias("_slots"),
         F.explode_outer(cells).alias("_cell"),
     )
-    ts, err = clock_label_ts("target_date", F.col("_cell.clock_label"))
+    ts, err = clock_label_ts("target_date", F.col("_cell.clock_label"), day=F.col("_day"))
     has_cell = F.col("_cell").isNotNull()
     staged = exploded.select(
         "*",

@@ -26,6 +26,7 @@ from denryu.operators.normalize import (
     Normalized,
 )
 from denryu.operators.quality import LOAD_RULES, RULE_ORDER, check_findings, findings, quality_gate
+from denryu.session import checkpoint
 from denryu.specs import FEEDS, FeedSpec
 
 STRICT_AREA_FEEDS = ("jepx_spot", "occto_reserve_ratio", "occto_trunk", "occto_generation_unit")
@@ -77,7 +78,9 @@ def gate_feed(text: DataFrame, spec: FeedSpec, *, extra_findings: list[DataFrame
     drift.  With ``load_rules`` the unknown-area and constraint rules follow the gate's.
     """
     normalized = NORMALIZERS[spec.source_name](text)
-    rows = normalized.rows
+    # Every check and the load read the same rows: materialise them once.
+    rows = checkpoint(normalized.rows)
+    normalized = Normalized(normalized.source_name, rows, checkpoint(normalized.rejects))
     if files is None:
         files = text.select("source_file", "biz_date", "fetched_at").distinct()
     files = files.select(F.lit(spec.source_name).alias("source_name"), "source_file", "biz_date", "fetched_at")

@@ -34,8 +34,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of a folder of Parquet tables (``{folder}/{name}.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One input table of a folder of Parquet tables (``{folder}/{name}.parquet``).
+
+    A table stored as a few large row groups reads as fewer splits than the cluster has
+    cores; such a scan is spread round-robin over the default parallelism so the row
+    work (regexes, unpivots) runs on every core.  Large tables already read as many
+    splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
