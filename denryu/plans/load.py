@@ -34,13 +34,24 @@ STRICT_AREA_FEEDS = ("jepx_spot", "occto_reserve_ratio", "occto_trunk", "occto_g
 
 @dataclass
 class GatedFeed:
-    """A feed after normalisation and checks."""
+    """A feed after normalisation and checks.
+
+    ``passing`` (the normalised rows of passing files) is formed on first use, so a
+    caller that only needs the statuses runs no join.
+    """
 
     spec: FeedSpec
     normalized: Normalized
     files: DataFrame  # source_name, source_file, biz_date, fetched_at
     status: DataFrame  # source_name, source_file, status, failed_rule
-    passing: DataFrame  # normalised rows of passing files
+    _passing: DataFrame | None = None
+
+    @property
+    def passing(self) -> DataFrame:
+        if self._passing is None:
+            passing_files = self.status.where(F.col("status") == "pass").select("source_file")
+            self._passing = join_file_table(self.normalized.rows, passing_files, "left_semi")
+        return self._passing
 
 
 def load_findings(rows: DataFrame, spec: FeedSpec) -> list[DataFrame]:
@@ -80,7 +91,7 @@ def gate_feed(text: DataFrame, spec: FeedSpec, *, extra_findings: list[DataFrame
     normalized = NORMALIZERS[spec.source_name](text)
     # Every check and the load read the same rows: materialise them once.
     rows = checkpoint(normalized.rows)
-    normalized = Normalized(normalized.source_name, rows, checkpoint(normalized.rejects))
+    normalized = Normalized(normalized.source_name, rows, normalized.rejects.cache())
     if files is None:
         files = text.select("source_file", "biz_date", "fetched_at").distinct()
     files = files.select(F.lit(spec.source_name).alias("source_name"), "source_file", "biz_date", "fetched_at")
@@ -89,10 +100,8 @@ def gate_feed(text: DataFrame, spec: FeedSpec, *, extra_findings: list[DataFrame
     if load_rules:
         tables += load_findings(rows, spec)
         order = RULE_ORDER + LOAD_RULES
-    status = quality_gate(files, tables, order)
-    passing_files = status.where(F.col("status") == "pass").select("source_file")
-    passing = join_file_table(rows, passing_files, "left_semi")
-    return GatedFeed(spec, normalized, files, status, passing)
+    status = quality_gate(files, tables, order).cache()
+    return GatedFeed(spec, normalized, files, status)
 
 
 def spot_facts(rows: DataFrame) -> DataFrame:

@@ -49,10 +49,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used where a plan is read more than once (checks and merge over the same rows), so
-    that a lost executor recomputes from the checkpoint rather than from the raw files.
+    Used where a plan is read more than once (checks and merge over the same rows).  The
+    written table cuts the lineage, so a lost executor re-reads it instead of recomputing
+    from the raw files; Parquet is columnar, so later steps read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/denryu/materialized/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
