@@ -157,7 +157,10 @@ class Warehouse:
         for table in TABLE_SCHEMAS:
             if self.exists(table):
                 if table == "dim_area":
-                    self.overwrite(table, seed_areas(self.read(table)))
+                    stored = self.read(table)
+                    seeded = seed_areas(stored)
+                    if seeded.count() != stored.count():
+                        self.overwrite(table, seeded)
                 continue
             if table == "dim_area":
                 self.overwrite(table, seed_areas(self.spark.createDataFrame([], AREA_SCHEMA)))

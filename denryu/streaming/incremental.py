@@ -36,7 +36,14 @@ def ingest_stream(arrivals: DataFrame, fetch_log: DataFrame, warehouse: Warehous
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "modification_time", "length", "content")
-        status = I.ingest_sources(warehouse, files, fetch_log, sources, ordered_merge=True)
+        # Only feeds with files in this batch run (at most six names reach the driver).
+        present = {
+            r[0] for r in files.select(F.regexp_extract("path", r"^/landing/([^/]+)/", 1)).distinct().collect()
+        }
+        todo = tuple(s for s in sources if s in present)
+        if not todo:
+            return
+        status = I.ingest_sources(warehouse, files, fetch_log, todo, ordered_merge=True)
         status.select("source_name", "path", "status", "failed_rule", "row_count").write.mode("append").parquet(
             status_path
         )
