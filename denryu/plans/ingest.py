@@ -426,9 +426,7 @@ def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame,
     )
     status = ingest_sources(warehouse, selected, fetch_log, sources, clock=clock, dry_run=dry_run)
     status = checkpoint(status)
-    pairs = run_days.crossJoin(
-        warehouse.spark.createDataFrame([(s,) for s in sources], "source_name string")
-    )
+    pairs = run_days.select("biz_date", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source_name"))
     plan = delivery_plan(pairs)
     scanned = raw_scan(selected.drop("content"))
     missing = delivery_check(plan, scanned, status.select("path", "row_count")).where(F.col("reason") == "missing")
