@@ -209,12 +209,30 @@ def findings(rule: str, df: DataFrame, file_col: str = "source_file") -> DataFra
     return df.select(F.col(file_col).alias("source_file"), F.lit(rule).alias("rule")).distinct()
 
 
+def _count_findings(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Not-null and range findings from one shared per-file aggregate (one shuffle)."""
+    present = set(rows.columns)
+    nn = [_null_or_empty(rows, c) for c in spec.not_null if c in present]
+    rg = [_out_of_range(c, b) for c, b in spec.ranges.items() if c in present]
+    zero = F.lit(0).cast("long")
+    counts = rows.groupBy("source_file").agg(
+        (sum((F.count_if(c) for c in nn), zero) if nn else zero).alias("_nn"),
+        (sum((F.count_if(c) for c in rg), zero) if rg else zero).alias("_rg"),
+    )
+    stacked = F.inline(
+        F.array(
+            F.struct(F.lit("not_null").alias("rule"), F.col("_nn").alias("n")),
+            F.struct(F.lit("range").alias("rule"), F.col("_rg").alias("n")),
+        )
+    )
+    return counts.select("source_file", stacked).where(F.col("n") > 0).select("source_file", "rule")
+
+
 def check_findings(rows: DataFrame, spec: FeedSpec) -> list[DataFrame]:
     """The row-level checks of the gate for one feed, as finding tables."""
     return [
         findings("unique", duplicate_keys(rows, spec)),
-        findings("not_null", not_null_check(rows, spec)),
-        findings("range", range_check(rows, spec)),
+        _count_findings(rows, spec),
         findings("gaps", time_gaps(rows, spec)),
     ]
 
