@@ -185,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .groupBy("class").agg(F.flatten(F.collect_list(places)).alias("places"))
     )
     links = (
-        texts.join(members, F.col("id") == F.col("class")).select("id", "text", "places")
+        texts.join(members.hint("merge"), F.col("id") == F.col("class")).select("id", "text", "places")
         .mapInArrow(_members(shingle_words), "cluster long, low long, high long, block long, id long, shingles binary")
         .groupBy("cluster", "low", "high").applyInArrow(_search(percent), "a long, b long")
     )
