@@ -176,7 +176,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     results = {"kept_text": T.StringType(), "n_words": T.LongType(), "n_removed": T.LongType()}
     keep = [f for f in docs.schema.fields if f.name not in results]
-    rows = docs.select([f.name for f in keep])
+    every = docs.select([f.name for f in keep])
+    rows = every.where(F.col(id_col).isNotNull())
     texts = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     keys = texts.mapInArrow(_document_keys(window), "id long, key long")
     shared = (
@@ -204,8 +205,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .agg(F.collect_list(F.struct("row", (F.col("start") + F.col("first_window")).alias("start"), F.col("n_windows").alias("n"))).alias("__spans"))
     )
     out = T.StructType([*keep, *(T.StructField(c, kind) for c, kind in results.items())])
+    without_id = every.where(F.col(id_col).isNull()).select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in spans.schema))
     return (
-        rows.join(spans, F.col(id_col) == F.col("__id"), "left").withColumn("__row", F.xxhash64(text_col))
+        rows.join(spans, F.col(id_col) == F.col("__id"), "left").unionByName(without_id).withColumn("__row", F.xxhash64(text_col))
         .mapInArrow(_cut(window, text_col, [f.name for f in keep]), out)
     )
 
