@@ -16,7 +16,8 @@ super-k-mer partitioning:
 
 Many documents that share a passage put different words around it.  Such windows would all
 land in one bucket, so a key found in more than ``hot_key`` documents is replaced by a
-128-bit fingerprint of each of its windows, and those spread evenly.
+128-bit fingerprint of each of its windows, and those spread evenly.  A bucket below that
+number holds at most 20,000 strings of some 22 windows, about 200 MB while it is sorted.
 """
 
 from __future__ import annotations
@@ -165,7 +166,7 @@ def _cut(window: int, text_col: str, keep: list[str]):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, hot_key: int = 1000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, hot_key: int = 20_000) -> DataFrame:
     """The documents with ``kept_text`` (words left, joined by one space), ``n_words`` and ``n_removed``.
 
     ``id_col`` is a bigint column.  Other columns of ``docs`` stay, but for those named like
