@@ -62,7 +62,7 @@ class TokenCounts(dict):
 
 
 def frequent_counts(docs: DataFrame, text_col: str, model: str, sample_docs: int, size: int) -> dict[str, int]:
-    """Token counts of the ``size`` most frequent pre-tokens in at most ``sample_docs`` documents."""
+    """Token counts of the ``size`` most frequent pre-tokens in about ``sample_docs`` documents."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
@@ -74,7 +74,8 @@ def frequent_counts(docs: DataFrame, text_col: str, model: str, sample_docs: int
         top = [(w, n) for w, n in seen.most_common(size) if len(w) <= 100]
         yield pa.record_batch({"word": pa.array([w for w, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
 
-    sample = docs.select(text_col).where(F.col(text_col).isNotNull()).limit(sample_docs)
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    sample = docs.select(text_col).where(F.col(text_col).isNotNull()).sample(share, seed=1)
     top = sample.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
     counts = TokenCounts(model, {})
     return {r.word: counts[r.word] for r in top.collect()}
