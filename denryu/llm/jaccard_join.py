@@ -69,7 +69,9 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, dtype=np.int64)
 
 
-def _describe(size: int, percent: int):
+def _describe(size: int, percent: int | None):
+    """Size and digest of each text's set, and its part keys if ``percent`` is given."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_rows(batches, "text", lower=True):
             counts, digests, keys = [], [], []
@@ -77,10 +79,10 @@ def _describe(size: int, percent: int):
                 shingles = shingle_set(text, size)
                 counts.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                keys.append(part_keys(shingles, percent))
-            yield pa.record_batch(
-                {"id": batch.column("id"), "n_shingles": pa.array(counts, pa.int64()), "digest": pa.array(digests, pa.binary()), "keys": list_column(keys, pa.int64())}
-            )
+                if percent:
+                    keys.append(part_keys(shingles, percent))
+            own = {"id": batch.column("id"), "n_shingles": pa.array(counts, pa.int64()), "digest": pa.array(digests, pa.binary())}
+            yield pa.record_batch(own | {"keys": list_column(keys, pa.int64())} if percent else own)
 
     return run
 
@@ -164,8 +166,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id keep a null component.  Rows that repeat an id count as that one document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = checkpoint(texts.mapInArrow(_describe(shingle_words, percent), "id long, n_shingles long, digest binary, keys array<long>"))
-    classes = described.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
+    some = "n_shingles > 0 and id is not null"
+    schema = "id long, n_shingles long, digest binary"
+    described = checkpoint(texts.mapInArrow(_describe(shingle_words, None), schema))
+    # The keys are as large as the texts, so they are made in a pass of their own and never stored.
+    classes = texts.mapInArrow(_describe(shingle_words, percent), f"{schema}, keys array<long>").where(some).groupBy("digest").agg(
         F.min("id").alias("class"), F.min("n_shingles").alias("n"), F.first("keys").alias("keys")
     )
     in_order = Window.partitionBy("key").orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -191,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     found = components(links)
     return (
-        described.join(classes.select("digest", "class"), "digest", "left").join(found, F.col("class") == F.col("node"), "left")
+        described.join(described.where(some).groupBy("digest").agg(F.min("id").alias("class")), "digest", "left").join(found, F.col("class") == F.col("node"), "left")
         .select("id", "n_shingles", F.coalesce("component", "class", "id").alias("component_id"))
     )
 
