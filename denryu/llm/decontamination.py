@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from denryu.session import checkpoint
+
 SHINGLE = 5
 #: At a similarity of 0.8, SimHashes differ in some 8 of 64 bits; more than 19 is four deviations away.
 RADIUS = 19
@@ -72,14 +74,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .withColumn("n", F.size("words")).withColumn("total", F.sum("n").over(Window.orderBy("item_id", "words")))
         .withColumn("turn", F.floor(F.col("total") / group_shingles))
     )
-    items = _fingerprinted(items)
+    items = checkpoint(_fingerprinted(items))
     runs = items.select("turn", F.posexplode("shingles").alias("place", "shingle"))
     known: dict[int, set[int]] = {}
     for row in runs.select("turn", "shingle").distinct().toLocalIterator():
         known.setdefault(row.turn, set()).add(row.shingle)
+    # The row number keeps Spark from moving filters below the hashes, where it would hash a text anew for each word.
     texts = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-        .withColumn("words", _words("text")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("runs", _shingles("hashes"))
+        .withColumn("words", _words("text"))
+        .withColumns({"hashes": F.transform("words", lambda w: F.xxhash64(w)), "row": F.monotonically_increasing_id()})
+        .withColumn("runs", _shingles("hashes"))
     )
     return reduce(DataFrame.unionByName, [_leaks(texts, items.where(F.col("turn") == turn), known.get(turn, set()), similarity) for turn in sorted(known) or [0]])
 
@@ -91,11 +96,11 @@ def _leaks(texts: DataFrame, items: DataFrame, known: set[int], similarity: floa
     lineup = items.select("n", F.posexplode("shingles").alias("place", "shingle")).distinct()
     at = F.col("at") - F.col("place")
     windows = (
-        shared.select("id", "words", F.posexplode("runs").alias("at", "shingle")).join(F.broadcast(lineup), "shingle")
-        .select("id", at.alias("start"), "n", F.slice("words", F.greatest(at, F.lit(0)) + 1, F.col("n") + F.least(at, F.lit(0))).alias("words"))
-        .distinct()
+        shared.select("id", "row", "words", F.posexplode("runs").alias("at", "shingle")).join(F.broadcast(lineup), "shingle")
+        .select("id", "row", at.alias("start"), "n", F.slice("words", F.greatest(at, F.lit(0)) + 1, F.col("n") + F.least(at, F.lit(0))).alias("words"))
+        .where(F.size("words") >= SHINGLE).distinct()
     )
-    windows = _fingerprinted(windows).where("shingles is not null")
+    windows = _fingerprinted(windows)
     keys = lambda side, *columns: side.select(*columns, "n", "fingerprint", "shingles", F.inline(_blocks("fingerprint")))
     left = keys(windows, "id", "start")
     right = keys(items, "item_id").withColumnsRenamed({"fingerprint": "item_print", "shingles": "item_shingles"})
