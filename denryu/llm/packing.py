@@ -21,6 +21,7 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -47,10 +48,16 @@ def chunks(text: str) -> list[str]:
     return text.replace(" ", "\x00 ").split("\x00")
 
 
+@cache
+def worker_ids(tokenizer: str) -> TokenIds:
+    """The ids that this Python worker knows; later tasks of the worker go on with them."""
+    return TokenIds(tokenizer)
+
+
 class TokenIds(dict):
     """Little-endian 32-bit token ids by chunk of text, filled by the tokenizer as needed."""
 
-    def __init__(self, tokenizer: str, limit: int = 400_000) -> None:
+    def __init__(self, tokenizer: str, limit: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer), limit
 
@@ -72,7 +79,7 @@ def _pieces(id_col: str, text_col: str, tokenizer: str, capacity: int):
     """One row per piece, numbered within its length and task."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, seen, task = TokenIds(tokenizer), Counter(), TaskContext.get().partitionId()
+        ids, seen, task = worker_ids(tokenizer), Counter(), TaskContext.get().partitionId()
         end = np.array([END_ID], dtype="<u4").tobytes()
         for whole in batches:
             for i in range(0, whole.num_rows, 200):
