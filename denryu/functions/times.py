@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest slot-code magnitude that still lands inside the timestamp range.
-_MAX_SLOT_CODE = 50_000_000
+# No slot code beyond this lands in the years 1 to 9999, at one minute a slot or more.
+_FARTHEST_SLOT = 5_300_000_000
 
 
 # Unicode white space, as Python's str.strip removes it (``trim`` only removes ASCII space).
@@ -44,16 +44,18 @@ def slot_code_ts(date_col: Column | str, code_col: Column | str, interval_minute
     """Start of a numbered slot: the day's midnight plus ``(code - 1) × interval``.
 
     Code 1 is 00:00, 48 is 23:30, 49 the next midnight and 0 is 23:30 of the day before.
-    Returns ``(market_ts_jst, error)``; an unreadable date or code gives ``(null, true)``.
+    Returns ``(market_ts_jst, error)``; an unreadable date or code, or a time outside the
+    years 1 to 9999, gives ``(null, true)``.
     """
     day = parse_day(date_col)
     code_text = ustrip(code_col)
-    code = F.when(code_text.rlike(r"^[+-]?[0-9]{1,18}$"), code_text.try_cast("long"))
-    code_ok = code.isNotNull() & (F.abs(code) <= F.lit(_MAX_SLOT_CODE))
+    code = F.when(code_text.rlike(r"^[+-]?[0-9]+$"), code_text.try_cast("long"))
+    code_ok = code.isNotNull() & code.between(-_FARTHEST_SLOT, _FARTHEST_SLOT)
     ts = F.when(
         day.isNotNull() & code_ok,
         F.timestamp_add("MINUTE", (code - F.lit(1)) * F.lit(interval_minutes), day),
     )
+    ts = F.when(F.year(ts).between(1, 9999), ts)
     return ts, ts.isNull()
 
 

@@ -22,6 +22,7 @@ from denryu.functions import (
     lenient_datetime,
     slot_code_ts,
     to_int_checked,
+    ustrip,
 )
 from denryu.operators import merge as M
 from denryu.operators import quality as Q
@@ -36,7 +37,7 @@ from denryu.operators.normalize import (
 )
 from denryu.plans import load as L
 from denryu.plans import queries as QY
-from denryu.session import read_table
+from denryu.session import new_run_dir, read_table
 from denryu.specs import FEEDS, MARKET_AREAS, SOURCES
 
 TEXT_TABLES = {
@@ -264,7 +265,7 @@ def preamble_capture(spark: SparkSession, folder: str) -> DataFrame:
     per_file = t.groupBy("source_file").agg(
         F.first("member_name").alias("zip_member"), F.first("preamble").alias("preamble")
     )
-    update = F.trim(F.regexp_replace("preamble", '"', ""))
+    update = ustrip(F.replace("preamble", F.lit('"'), F.lit("")))
     return per_file.select(
         "source_file",
         "zip_member",
@@ -408,8 +409,21 @@ def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loads and queries
 
 
+def _load(spark: SparkSession, folder: str, source_name: str) -> tuple[DataFrame, DataFrame | None]:
+    """Store a feed's facts by month, with its market or merged assets; returns the stored facts and assets."""
+    gated = _gated(spark, folder, source_name)
+    run = new_run_dir(spark, f"load-{source_name}")
+    assets = None
+    if source_name in ("jepx_spot", "jepx_intraday"):
+        market_seed(spark).where(F.col("market_code") == source_name).write.parquet(f"{run}/dim_market")
+    elif source_name != "occto_reserve_ratio":
+        _assets_after_load(spark, folder, source_name, gated).write.parquet(f"{run}/dim_asset")
+        assets = spark.read.parquet(f"{run}/dim_asset")
+    return L.store_by_month(L.FACT_BUILDERS[source_name](gated.passing), f"{run}/{FEEDS[source_name].fact_table}"), assets
+
+
 def _facts(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    return L.load_feed(text_table(spark, folder, source_name), source_name)
+    return _load(spark, folder, source_name)[0]
 
 
 def load_spot(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,25 +498,22 @@ def query_reserve_ratio(spark: SparkSession, folder: str, **params) -> DataFrame
 def query_intertie_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Intertie flows with both end areas, newest first."""
     areas, _ = _dims(spark)
-    gated = _gated(spark, folder, "occto_intertie")
-    assets = _assets_after_load(spark, folder, "occto_intertie", gated)
-    return QY.query_intertie_flow(L.FACT_BUILDERS["occto_intertie"](gated.passing), assets, areas, **params)
+    facts, assets = _load(spark, folder, "occto_intertie")
+    return QY.query_intertie_flow(facts, assets, areas, **params)
 
 
 def query_trunk_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Trunk-line flows by area and line, newest first."""
     areas, _ = _dims(spark)
-    gated = _gated(spark, folder, "occto_trunk")
-    assets = _assets_after_load(spark, folder, "occto_trunk", gated)
-    return QY.query_trunk_flow(L.FACT_BUILDERS["occto_trunk"](gated.passing), assets, areas, **params)
+    facts, assets = _load(spark, folder, "occto_trunk")
+    return QY.query_trunk_flow(facts, assets, areas, **params)
 
 
 def query_generation_unit(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Unit generation with fuel, daily total and update time, newest first."""
     areas, _ = _dims(spark)
-    gated = _gated(spark, folder, "occto_generation_unit")
-    assets = _assets_after_load(spark, folder, "occto_generation_unit", gated)
-    return QY.query_generation_unit(L.FACT_BUILDERS["occto_generation_unit"](gated.passing), assets, areas, **params)
+    facts, assets = _load(spark, folder, "occto_generation_unit")
+    return QY.query_generation_unit(facts, assets, areas, **params)
 
 
 def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,9 +525,7 @@ def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
 def intertie_day_profile(spark: SparkSession, folder: str, asset_code: str = "北海道・本州間電力連系設備",
                          day: dt.date | str | None = None) -> DataFrame:
     """Every 5-minute flow of one line over one day; the default day is the line's latest."""
-    gated = _gated(spark, folder, "occto_intertie")
-    facts = L.intertie_facts(gated.passing)
-    assets = _assets_after_load(spark, folder, "occto_intertie", gated)
+    facts, assets = _load(spark, folder, "occto_intertie")
     if day is None:
         latest = facts.where(F.col("asset_code") == asset_code).agg(F.max("market_ts_jst").alias("t")).first()["t"]
         day = (latest - dt.timedelta(minutes=5)).date() if latest is not None else dt.date(2000, 1, 1)

@@ -115,7 +115,7 @@ def normalize_spot(text: DataFrame) -> Normalized:
     the slot code gives the slot start; each line becomes nine area rows, the system
     price and volumes repeating on each.
     """
-    keep = F.col("delivery_date") == biz_day_text("biz_date")
+    keep = F.coalesce(F.col("delivery_date") == biz_day_text("biz_date"), F.lit(False))
     ts, err = slot_code_ts("delivery_date", "slot_code")
     staged = text.select(
         *FILE_COLS,
@@ -160,7 +160,7 @@ def normalize_intraday(text: DataFrame) -> Normalized:
 
     ``contract_count`` stays a double here; it becomes an integer when loaded.
     """
-    keep = F.col("trade_date") == biz_day_text("biz_date")
+    keep = F.coalesce(F.col("trade_date") == biz_day_text("biz_date"), F.lit(False))
     ts, err = slot_code_ts("trade_date", "slot_code")
     staged = text.select(
         *FILE_COLS,

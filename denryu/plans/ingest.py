@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from denryu.functions import stable_id
+from denryu.functions import stable_id, ustrip
 from denryu.operators.files import join_file_table
 from denryu.operators.lookups import market_seed
 from denryu.operators.merge import (
@@ -137,8 +137,8 @@ def feed_text_rows(lines: DataFrame, source_name: str) -> DataFrame:
         extra = [F.col("member_name"), F.col("preamble")]
     elif source_name == "occto_trunk":
         extra = [
-            F.slice("names", 6, 1_000_000).alias("slot_labels"),
-            F.slice(F.col("cells"), 6, 1_000_000).alias("slot_values"),
+            F.slice("names", F.lit(6), F.size("names")).alias("slot_labels"),
+            F.slice("cells", F.lit(6), F.size("cells")).alias("slot_values"),
         ]
     elif source_name == "occto_generation_unit":
         extra = [F.col("names").alias("slot_labels"), F.col("cells").alias("slot_values")]
@@ -178,7 +178,7 @@ def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fe
             "path",
             F.create_map(
                 F.lit("zip_member"), F.col("zip_member"),
-                F.lit("update_line"), F.trim(F.regexp_replace("preamble", '"', "")),
+                F.lit("update_line"), ustrip(F.replace("preamble", F.lit('"'), F.lit(""))),
             ).alias("parse_meta"),
         )
     )

@@ -221,3 +221,15 @@ def load_feed(text: DataFrame, source_name: str) -> DataFrame:
     """Fact rows of a feed's text rows: gate every file, then reduce passing rows per key."""
     gated = gate_feed(text, FEEDS[source_name])
     return FACT_BUILDERS[source_name](gated.passing)
+
+
+def store_by_month(facts: DataFrame, path: str) -> DataFrame:
+    """Write facts partitioned by month of market time, and read them back."""
+    (
+        facts.withColumn("ts_month", F.date_format("market_ts_jst", "yyyy-MM"))
+        # Range partitioning splits a heavy month over many tasks and keeps files time-sorted.
+        .repartitionByRange("ts_month", "market_ts_jst")
+        .sortWithinPartitions("ts_month", "market_ts_jst")
+        .write.partitionBy("ts_month").parquet(path)
+    )
+    return facts.sparkSession.read.schema(facts.schema).parquet(path).select(facts.columns)

@@ -115,7 +115,7 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a whole (small) table; the input is materialised first so it may read the table."""
         out = checkpoint(self.conform(table, df))
-        out.coalesce(max(1, min(8, out.rdd.getNumPartitions()))).write.mode("overwrite").parquet(self.path(table))
+        out.write.mode("overwrite").parquet(self.path(table))
 
     def merge_facts(self, table: str, incoming: DataFrame, ordered: bool = False) -> list[str]:
         """Merge one-row-per-key facts into a fact table, rewriting only touched months.

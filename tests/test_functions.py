@@ -62,3 +62,10 @@ def test_composite_code_and_ids(spark):
     ids = [r[0] for r in df.select(stable_id("a", "v", "l")).collect()]
     assert ids[2] != ids[3]
     assert all(i is None or i > 0 for i in ids)
+
+
+def test_slot_codes_have_no_cap(spark):
+    codes = ["0000000000000000001", "60000000", "999999999999", "9" * 30]
+    ts, err = slot_code_ts("d", "c")
+    got = spark.createDataFrame([("2025/04/01", c) for c in codes], "d string, c string").select(ts.cast("string").alias("ts"), err.alias("err")).collect()
+    assert got[0]["ts"] == "2025-04-01 00:00:00" and got[1]["ts"].startswith("5447") and [r["err"] for r in got] == [False, False, True, True]

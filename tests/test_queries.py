@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+from denryu import jobs
 from denryu.operators.lookups import area_seed, market_seed
 from denryu.plans import queries as QY
 from denryu.plans.star import Warehouse
@@ -42,3 +43,11 @@ def test_stored_plan_prunes_months_and_broadcasts_areas(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "TakeOrderedAndProject" in plan
     assert len(q.collect()) == 3
+
+
+def test_load_stores_facts_by_month_and_assets(spark, small):
+    facts = jobs.load_intertie(spark, small)
+    stored = facts.inputFiles()[0].split("/ts_month=")[0]
+    assert facts.count() > 0 and all("/ts_month=" in f for f in facts.inputFiles())
+    assert spark.read.parquet(stored.rsplit("/", 1)[0] + "/dim_asset").where("asset_type = 'intertie'").count() > 0
+    assert facts.exceptAll(jobs.load_intertie(spark, small)).count() == 0
