@@ -73,7 +73,9 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "repeated_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
         "repeated_words": F.coalesce(covered, F.lit(0)),
     }
-    return counted.select(*docs.columns, F.struct(*(c.cast("long").alias(name) for name, c in measures.items())).alias("measures"))
+    # A row number keeps Spark from moving later filters below the counts, where each word would cost a pass over the text.
+    fields = [*(c.cast("long").alias(name) for name, c in measures.items()), F.monotonically_increasing_id().alias("row")]
+    return counted.select(*docs.columns, F.struct(*fields).alias("measures"))
 
 
 def failed_rules(measures: Column, rules: dict[str, tuple[float | None, float | None]] = RULES) -> Column:
