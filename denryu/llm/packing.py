@@ -60,20 +60,37 @@ class TokenIds(dict):
     def __init__(self, tokenizer: str, limit: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer), limit
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token)  # a byte-level vocabulary writes each byte as one character
 
     def of(self, texts: list[str]) -> list[bytes]:
         if len(self) > self.limit:
             self.clear()
         cut = [chunks(t) for t in texts]
-        new = list(set().union(*cut) - self.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        new = [chunk for chunk in set().union(*cut) if chunk not in self]
+        self.learn(new)
         ids = [b"".join(map(self.__getitem__, c)) for c in cut]
         for chunk in new:
             if len(chunk) > 100:
                 del self[chunk]
         return ids
 
+    def learn(self, new: list[str]) -> None:
+        """Tokenize as one text the chunks that stay apart in it, then cut its ids by their sizes in bytes."""
+        apart = [c for c in new if c.startswith(" ") and not c[-1].isspace()]
+        other = [c for c in new if not c.startswith(" ") or c[-1].isspace()]
+        joined, *found = self.tokenizer.encode_batch_fast(["".join(apart), *other], add_special_tokens=False)
+        for chunk, own in zip(other, found, strict=True):
+            self[chunk] = np.array(own.ids, dtype="<u4").tobytes()
+        ids = np.array(joined.ids, dtype="<u4")
+        ends = np.cumsum([len(c.encode()) for c in apart])
+        stops = np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * 4
+        data, start = ids.tobytes(), 0
+        for chunk, stop in zip(apart, stops.tolist(), strict=True):
+            self[chunk], start = data[start:stop], stop
+
 
 def _pieces(id_col: str, text_col: str, tokenizer: str, capacity: int):
     """One row per piece, numbered within its length and task."""
