@@ -380,32 +380,16 @@ def series_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _text_gate(spark: SparkSession, folder: str, load_rules: bool = False) -> list[L.GatedFeed]:
+def text_gate(spark: SparkSession, folder: str, load_rules: bool = False) -> list[L.GatedFeed]:
     return [L.gate_feed(text_table(spark, folder, s), FEEDS[s], load_rules=load_rules) for s in SOURCES]
 
 
 def text_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Pass/fail per text-table file, first failing rule in the fixed order."""
-    gated = _text_gate(spark, folder)
+    gated = text_gate(spark, folder)
     return reduce(DataFrame.unionByName, [g.status for g in gated])
 
 
-def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing files with their first failed rule and normalised row count."""
-    parts = []
-    for g in _text_gate(spark, folder):
-        counts = g.normalized.rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(
-            g.status.where(F.col("status") == "fail")
-            .join(counts, "source_file", "left")
-            .select(
-                "source_name", "source_file", "failed_rule",
-                F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 # ---------------------------------------------------------------- loads and queries
 
 

@@ -33,13 +33,3 @@ def join_file_table(rows: DataFrame, files: DataFrame, how: str, on: str = "sour
             return rows.limit(0) if how == "left_semi" else rows.join(files, on, how)
     right = F.broadcast(files) if n <= BROADCAST_FILE_ROWS else files
     return rows.join(right, on, how)
-
-
-def distinct_files(rows: DataFrame, cols: tuple[str, ...] = ("source_file",)) -> DataFrame:
-    """Distinct file rows (partial aggregation before the shuffle)."""
-    return rows.select(*cols).distinct()
-
-
-def first_value_per_file(rows: DataFrame, value_cols: list[str], on: str = "source_file") -> DataFrame:
-    """One row per file with any value of each column (all rows of a file agree)."""
-    return rows.groupBy(on).agg(*[F.first(c, ignorenulls=True).alias(c) for c in value_cols])

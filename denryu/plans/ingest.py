@@ -36,7 +36,7 @@ from denryu.operators.merge import (
     upsert_market,
 )
 from denryu.operators.quality import findings, schema_drift
-from denryu.plans.load import FACT_BUILDERS, gate_feed
+from denryu.plans.load import FACT_BUILDERS, GatedFeed, gate_feed
 from denryu.plans.star import SNAPSHOT_SCHEMA, Warehouse
 from denryu.session import checkpoint
 from denryu.sources.decode import csv_lines, schema_signature
@@ -276,32 +276,30 @@ def _asset_rows(source_name: str, rows: DataFrame) -> DataFrame | None:
     return None
 
 
-def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, source_name: str, *,
-                clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> FeedIngest:
-    """Ingest every landed file of one feed (all business days in one job)."""
-    spark = warehouse.spark
+def gate_landed(landed: DataFrame, fetch_log: DataFrame, source_name: str, *, load_rules: bool = True) -> tuple[GatedFeed, DataFrame, DataFrame]:
+    """Decode and check every landed file of one feed, headers included; also returns their manifest and lines."""
     spec = FEEDS[source_name]
-    clock = clock if clock is not None else F.current_timestamp()
-    src_of_path = F.regexp_extract(F.col("path"), r"^/landing/([^/]+)/", 1)
-    feed_files = landed.where(src_of_path == source_name)
+    feed_files = landed.where(F.regexp_extract("path", r"^/landing/([^/]+)/", 1) == source_name)
     manifest = checkpoint(manifest_with_lineage(feed_files, fetch_log).where(F.col("source_name") == source_name))
-    lines = checkpoint(csv_lines(feed_files.join(manifest.select("path"), "path", "left_semi")))
+    lines = checkpoint(csv_lines(feed_files))
 
     files = manifest.select(F.col("path").alias("source_file"), "biz_date", "fetched_at")
     heads = schema_signature(lines).join(manifest.select("path", "source_name"), "path")
-    drift = schema_drift(heads, {source_name: spec.expected_columns}, {k: v for k, v in SLOT_PATTERNS.items()})
+    drift = schema_drift(heads, {source_name: spec.expected_columns}, dict(SLOT_PATTERNS))
     no_header = manifest.select("path").join(lines.where(F.col("row_no") == 0).select("path"), "path", "left_anti")
-    text = join_file_table(
-        feed_text_rows(lines, source_name),
-        files.select("source_file", "biz_date", "fetched_at"),
-        "inner",
-    )
-    gated = gate_feed(
-        text,
-        spec,
-        extra_findings=[findings("reject", no_header, "path"), findings("schema", drift, "path")],
-        files=files,
-    )
+    text = join_file_table(feed_text_rows(lines, source_name), files, "inner")
+    extra = [findings("reject", no_header, "path"), findings("schema", drift, "path")]
+    return gate_feed(text, spec, extra_findings=extra, files=files, load_rules=load_rules), manifest, lines
+
+
+def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, source_name: str, *,
+                clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> FeedIngest:
+    """Ingest every landed file of one feed (all business days in one job)."""
+    spark = warehouse.spark
+    spec = FEEDS[source_name]
+    clock = clock if clock is not None else F.current_timestamp()
+    gated, manifest, lines = gate_landed(landed, fetch_log, source_name)
+    files = gated.files
     counts = gated.normalized.rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
     status = (
         gated.status.join(counts, "source_file", "left")
@@ -397,10 +395,6 @@ def ingest_sources(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame
     return reduce(DataFrame.unionByName, statuses, warehouse.spark.createDataFrame([], STATUS_SCHEMA))
 
 
-def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
-
-
 def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, days: DataFrame,
                  sources: tuple[str, ...] = SOURCES, *, dry_run: bool = False,
                  clock: Column | None = None) -> DataFrame:

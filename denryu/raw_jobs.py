@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from denryu.jobs import text_gate
 from denryu.operators.quality import schema_drift as drift_check
 from denryu.plans import ingest as I
+from denryu.plans import load as L
 from denryu.plans.star import Warehouse
 from denryu.session import checkpoint, new_run_dir, read_table
 from denryu.sources import decode as D
@@ -101,6 +103,36 @@ def canonical_project(spark: SparkSession, folder: str) -> DataFrame:
     return I.canonical_columns(lines, mapping)
 
 
+# ---------------------------------------------------------------- gate
+
+
+def _gates(spark: SparkSession, folder: str) -> list[L.GatedFeed]:
+    """Every feed's gate over its text rows and over its landed files."""
+    lf, fl = landed(spark, folder), fetch_log(spark, folder)
+    return [*text_gate(spark, folder), *(I.gate_landed(lf, fl, s, load_rules=False)[0] for s in SOURCES)]
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass or fail for every file, with the first rule that it breaks."""
+    return reduce(DataFrame.unionByName, [g.status for g in _gates(spark, folder)])
+
+
+def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the failing files with rule and normalised row count, and load the facts of all others."""
+    run = new_run_dir(spark, "quarantine")
+    gates = _gates(spark, folder)
+    for source_name in SOURCES:
+        rows = reduce(DataFrame.unionByName, [g.passing for g in gates if g.spec.source_name == source_name])
+        L.store_by_month(L.FACT_BUILDERS[source_name](rows), f"{run}/{FEEDS[source_name].fact_table}")
+    parts = []
+    for g in gates:
+        counts = g.normalized.rows.groupBy("source_file").agg(F.count("*").alias("row_count"))
+        failed = g.status.where("status = 'fail'").join(counts, "source_file", "left")
+        parts.append(failed.select("source_name", "source_file", "failed_rule", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
+    reduce(DataFrame.unionByName, parts).write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -155,13 +187,6 @@ def rebuild_star_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(status)
 
 
-def delivery_plan_of(pairs: DataFrame) -> DataFrame:
-    """Files due per (source_name, biz_date): the fiscal-year market file, daily files, ten trunk areas."""
-    from denryu.plans.runs import delivery_plan
-
-    return delivery_plan(pairs)
-
-
 def all_statuses(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "gate"))
     statuses = [

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from denryu import raw_jobs
 from denryu.plans import ingest as I
 from denryu.plans import queries as QY
 from denryu.plans.audit import lineage_audit
@@ -107,3 +108,28 @@ def test_dry_run_writes_nothing(spark, files):
     assert {r["status"] for r in out.status.collect()} == {"skipped", "failed"}
     assert not wh.exists("fact_intertie_flow_5m")
     assert F is not None
+
+
+def test_gate_names_the_first_broken_rule_of_a_landed_file(spark):
+    good = intertie_file(zip(slots(288), [100.0] * 288))
+    contents = {
+        "good": good,
+        "renamed_header": good.replace("潮流実績".encode("cp932"), "潮流".encode("cp932")),
+        "extra_header": good.replace('潮流実績"'.encode("cp932"), '潮流実績","備考"'.encode("cp932")),
+        "gap": intertie_file([v for v in zip(slots(288), [100.0] * 288) if v[0] != (12, 0)]),
+        "empty": b"",
+    }
+    base, at = "/landing/occto_intertie/2026-03-15", dt.datetime(2026, 3, 15, 18)
+    landed = spark.createDataFrame([(f"{base}/{v}/intertie.csv", at, len(c), bytearray(c)) for v, c in contents.items()], LANDED)
+    gated, _, _ = I.gate_landed(landed, spark.createDataFrame([], FETCH), "occto_intertie", load_rules=False)
+    assert {r.source_file.split("/")[-2]: r.failed_rule for r in gated.status.collect()} == {
+        "good": None, "renamed_header": "schema", "extra_header": "schema", "gap": "gaps", "empty": "reject",
+    }
+
+
+def test_quarantine_holds_every_failing_file_once(spark, small):
+    status = {r.source_file: r for r in raw_jobs.quality_gate(spark, small).collect()}
+    landed = {r.path for r in raw_jobs.landed(spark, small).select("path").collect()}
+    assert landed <= status.keys()
+    held = raw_jobs.quarantine_bad_files(spark, small).collect()
+    assert sorted((r.source_file, r.failed_rule) for r in held) == sorted((f, r.failed_rule) for f, r in status.items() if r.status == "fail")

@@ -27,7 +27,7 @@ JOBS = {
     "not_null_check": jobs.not_null_check,
     "range_check": jobs.range_check,
     "time_gaps": jobs.time_gaps,
-    "quality_gate": jobs.text_quality_gate,
+    "text_quality_gate": jobs.text_quality_gate,
     "load_spot": jobs.load_spot,
     "load_intraday": jobs.load_intraday,
     "load_reserve": jobs.load_reserve,
