@@ -13,7 +13,6 @@ from denryu.specs import AREAS, INTERTIES, MARKETS
 
 AREA_SCHEMA = "area_id smallint, area_code string, area_name string, display_order smallint, is_market_area boolean"
 MARKET_SCHEMA = "market_code string, market_name string, description string"
-TOPOLOGY_SCHEMA = "line_name string, from_area_name string, to_area_name string"
 
 
 def area_seed(spark: SparkSession) -> DataFrame:
@@ -26,11 +25,6 @@ def market_seed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(MARKETS), MARKET_SCHEMA)
 
 
-def intertie_topology(spark: SparkSession) -> DataFrame:
-    """Intertie line name → (from area, to area)."""
-    return spark.createDataFrame(list(INTERTIES), TOPOLOGY_SCHEMA)
-
-
 def _literal_map(pairs) -> Column:
     return F.create_map(*[F.lit(v) for pair in pairs for v in pair])
 

@@ -397,12 +397,13 @@ def ingest_sources(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame
 
 def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, days: DataFrame,
                  sources: tuple[str, ...] = SOURCES, *, dry_run: bool = False,
-                 clock: Column | None = None) -> DataFrame:
-    """Ingest the selected feeds over a run's business days; one status row per file.
+                 clock: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Ingest the selected feeds over a run's business days.
+
+    Returns one status row per file, and the planned source-days that have no file.
 
     ``days`` has one ``biz_date`` per run day (see :func:`denryu.plans.runs.date_spine`).
-    Files count when their path names a selected source and a run day.  Planned
-    source-days without their files are reported with status ``missing`` and a null path.
+    Files count when their path names a selected source and a run day.
     Dimensions are written first, then snapshots and assets, then facts; a dry run writes
     nothing and reports passing files as ``skipped``.
     """
@@ -424,12 +425,4 @@ def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame,
     plan = delivery_plan(pairs)
     scanned = raw_scan(selected.drop("content"))
     missing = delivery_check(plan, scanned, status.select("path", "row_count")).where(F.col("reason") == "missing")
-    report = missing.select(
-        "source_name",
-        F.lit(None).cast("string").alias("path"),
-        "biz_date",
-        F.lit("missing").alias("status"),
-        F.lit(None).cast("string").alias("failed_rule"),
-        F.lit(0).cast("long").alias("row_count"),
-    ).distinct()
-    return status.unionByName(report)
+    return status, checkpoint(missing.select("source_name", "biz_date").distinct())

@@ -133,3 +133,12 @@ def test_quarantine_holds_every_failing_file_once(spark, small):
     assert landed <= status.keys()
     held = raw_jobs.quarantine_bad_files(spark, small).collect()
     assert sorted((r.source_file, r.failed_rule) for r in held) == sorted((f, r.failed_rule) for f, r in status.items() if r.status == "fail")
+
+
+def test_batch_reports_each_file_once_and_days_without_files(spark, files, tmp_path):
+    landed, fetch = files
+    days = spark.createDataFrame([(dt.date(2026, 3, 15),), (dt.date(2026, 3, 16),)], "biz_date date")
+    wh = Warehouse(spark, str(tmp_path / "star"))
+    status, missing = I.ingest_batch(wh, landed, fetch, days, ("occto_intertie",), dry_run=True)
+    assert sorted((r.path.split("/")[-2], r.status) for r in status.collect()) == [("v1", "skipped"), ("v2", "skipped"), ("v3", "failed")]
+    assert [tuple(r) for r in missing.collect()] == [("occto_intertie", dt.date(2026, 3, 16))]
