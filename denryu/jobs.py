@@ -393,7 +393,7 @@ def text_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loads and queries
 
 
-def _load(spark: SparkSession, folder: str, source_name: str) -> tuple[DataFrame, DataFrame | None]:
+def load_with_assets(spark: SparkSession, folder: str, source_name: str) -> tuple[DataFrame, DataFrame | None]:
     """Store a feed's facts by month, with its market or merged assets; returns the stored facts and assets."""
     gated = _gated(spark, folder, source_name)
     run = new_run_dir(spark, f"load-{source_name}")
@@ -406,38 +406,39 @@ def _load(spark: SparkSession, folder: str, source_name: str) -> tuple[DataFrame
     return L.store_by_month(L.FACT_BUILDERS[source_name](gated.passing), f"{run}/{FEEDS[source_name].fact_table}"), assets
 
 
-def _facts(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    return _load(spark, folder, source_name)[0]
+def load_facts(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
+    """The stored facts of one feed."""
+    return load_with_assets(spark, folder, source_name)[0]
 
 
 def load_spot(spark: SparkSession, folder: str) -> DataFrame:
     """Day-ahead facts: one row per half-hour and market area, latest file winning."""
-    return _facts(spark, folder, "jepx_spot")
+    return load_facts(spark, folder, "jepx_spot")
 
 
 def load_intraday(spark: SparkSession, folder: str) -> DataFrame:
     """Intraday facts: one row per half-hour, latest file winning."""
-    return _facts(spark, folder, "jepx_intraday")
+    return load_facts(spark, folder, "jepx_intraday")
 
 
 def load_reserve(spark: SparkSession, folder: str) -> DataFrame:
     """Reserve facts: one row per half-hour and area, latest file winning."""
-    return _facts(spark, folder, "occto_reserve_ratio")
+    return load_facts(spark, folder, "occto_reserve_ratio")
 
 
 def load_intertie(spark: SparkSession, folder: str) -> DataFrame:
     """Intertie facts: one row per 5 minutes and line, latest file winning."""
-    return _facts(spark, folder, "occto_intertie")
+    return load_facts(spark, folder, "occto_intertie")
 
 
 def load_trunk(spark: SparkSession, folder: str) -> DataFrame:
     """Trunk-line facts: one row per half-hour and line, latest file winning."""
-    return _facts(spark, folder, "occto_trunk")
+    return load_facts(spark, folder, "occto_trunk")
 
 
 def load_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Generation facts: one row per half-hour and unit, latest file winning."""
-    return _facts(spark, folder, "occto_generation_unit")
+    return load_facts(spark, folder, "occto_generation_unit")
 
 
 def _gated(spark: SparkSession, folder: str, source_name: str) -> L.GatedFeed:
@@ -482,21 +483,21 @@ def query_reserve_ratio(spark: SparkSession, folder: str, **params) -> DataFrame
 def query_intertie_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Intertie flows with both end areas, newest first."""
     areas, _ = _dims(spark)
-    facts, assets = _load(spark, folder, "occto_intertie")
+    facts, assets = load_with_assets(spark, folder, "occto_intertie")
     return QY.query_intertie_flow(facts, assets, areas, **params)
 
 
 def query_trunk_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Trunk-line flows by area and line, newest first."""
     areas, _ = _dims(spark)
-    facts, assets = _load(spark, folder, "occto_trunk")
+    facts, assets = load_with_assets(spark, folder, "occto_trunk")
     return QY.query_trunk_flow(facts, assets, areas, **params)
 
 
 def query_generation_unit(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Unit generation with fuel, daily total and update time, newest first."""
     areas, _ = _dims(spark)
-    facts, assets = _load(spark, folder, "occto_generation_unit")
+    facts, assets = load_with_assets(spark, folder, "occto_generation_unit")
     return QY.query_generation_unit(facts, assets, areas, **params)
 
 
@@ -509,7 +510,7 @@ def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
 def intertie_day_profile(spark: SparkSession, folder: str, asset_code: str = "北海道・本州間電力連系設備",
                          day: dt.date | str | None = None) -> DataFrame:
     """Every 5-minute flow of one line over one day; the default day is the line's latest."""
-    facts, assets = _load(spark, folder, "occto_intertie")
+    facts, assets = load_with_assets(spark, folder, "occto_intertie")
     if day is None:
         latest = facts.where(F.col("asset_code") == asset_code).agg(F.max("market_ts_jst").alias("t")).first()["t"]
         day = (latest - dt.timedelta(minutes=5)).date() if latest is not None else dt.date(2000, 1, 1)
@@ -591,7 +592,7 @@ def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
     from denryu.plans.star import FACT_MERGE_KEYS
     from denryu.raw_jobs import upsert_snapshot
 
-    facts = {FEEDS[s].fact_table: _facts(spark, folder, s) for s in SOURCES}
+    facts = {FEEDS[s].fact_table: load_facts(spark, folder, s) for s in SOURCES}
     not_null = {
         "fact_spot_30m": ["market_ts_jst", "market_code", "area_id", "area_name", "source_file", "fetched_at"],
         "fact_intraday_30m": ["market_ts_jst", "market_code", "contract_count", "source_file", "fetched_at"],

@@ -104,6 +104,24 @@ def gate_feed(text: DataFrame, spec: FeedSpec, *, extra_findings: list[DataFrame
     return GatedFeed(spec, normalized, files, status)
 
 
+def spot_day_parts(text: DataFrame) -> DataFrame:
+    """Day-ahead lines dealt into one part per file and delivery day, each with that day as its business day.
+
+    ``source_file`` names the part: the file, a line feed and the day, so parts sort by file
+    and then by day.  Lines whose date isn't written ``YYYY/MM/DD`` belong to no part.
+    """
+    day = F.try_to_date("delivery_date", "yyyy/MM/dd")
+    return (
+        text.withColumn("biz_date", day).where(F.col("delivery_date") == F.date_format("biz_date", "yyyy/MM/dd"))
+        .withColumn("source_file", F.concat("source_file", F.lit("\n"), "delivery_date"))
+    )
+
+
+def file_of_part(part: str) -> Column:
+    """The file that a part of :func:`spot_day_parts` comes from."""
+    return F.substring_index(part, "\n", 1)
+
+
 def spot_facts(rows: DataFrame) -> DataFrame:
     """Day-ahead facts: one row per ``(market_ts_jst, area_name)``."""
     key = ["market_ts_jst", "area_name"]
