@@ -167,7 +167,9 @@ def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fe
 
     Same key again: fetch time, headers, signature, status and content type take the new
     values; metadata is merged with new keys winning; mode and encoding keep the first.
-    Parser metadata (ZIP member, update line) beats collector metadata.
+    Parser metadata (ZIP member, update line) beats collector metadata.  With
+    ``require_fetch`` only what the fetch log tells counts: files without a fetch row are
+    left out, the encoding is that of the first fetch and parsing adds no metadata.
     """
     heads = schema_signature(lines)
     parse_meta = (
@@ -184,7 +186,8 @@ def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fe
     )
     enc = lines.groupBy("path").agg(F.first("encoding", ignorenulls=True).alias("encoding"))
     fetch_rows = fetch_log.where(F.col("saved_path").isNotNull()).select(
-        F.col("saved_path").alias("path"), "fetch_id", "mode", "fetched_at", "http_status", "content_type", "metadata"
+        F.col("saved_path").alias("path"), "fetch_id", "mode", "fetched_at", "http_status", "content_type", "metadata",
+        F.col("encoding").alias("fetch_encoding"),
     )
     files = (
         manifest.join(accepted, "path", "left_semi")
@@ -199,6 +202,7 @@ def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fe
         F.first("raw_filename").alias("raw_filename"),
         F.first("raw_size_bytes").alias("raw_size_bytes"),
         F.min_by("mode", order).alias("mode"),
+        F.min_by("fetch_encoding", order).alias("fetch_encoding"),
         F.max_by(F.coalesce(F.col("fetched_at"), F.col("manifest_fetched_at")), order).alias("fetched_at"),
         F.max_by("http_status", order).alias("http_status"),
         F.max_by("content_type", order).alias("content_type"),
@@ -211,13 +215,12 @@ def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fe
         .groupBy(*key)
         .agg(F.map_from_entries(F.collect_list(F.struct("mkey", "mvalue"))).alias("fetch_meta"))
     )
-    out = (
-        folded.join(meta, key, "left")
-        .join(heads, "path", "left")
-        .join(parse_meta, "path", "left")
-        .join(enc, "path", "left")
-    )
     empty = F.create_map().cast("map<string,string>")
+    out = folded.join(meta, key, "left").join(heads, "path", "left")
+    if require_fetch:
+        out = out.withColumns({"encoding": F.col("fetch_encoding"), "parse_meta": empty})
+    else:
+        out = out.join(parse_meta, "path", "left").join(enc, "path", "left")
     fetch_meta = F.coalesce(F.col("fetch_meta"), empty)
     parser = F.coalesce(F.col("parse_meta"), empty)
     merged_meta = F.map_concat(

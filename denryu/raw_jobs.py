@@ -218,13 +218,15 @@ def delivery_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One snapshot per raw file version, folded over every fetch of it in fetch order."""
+    """Store one snapshot per raw file version, folded over every fetch of it in fetch order."""
     lf, fl = landed(spark, folder), fetch_log(spark, folder)
     manifest = LZ.manifest_with_lineage(lf, fl)
     lines = D.csv_lines(lf)
     fetched = fl.where(F.col("saved_path").isNotNull()).select(F.col("saved_path").alias("path")).distinct()
     snaps = I.snapshot_rows(manifest, lines, fetched, fl, require_fetch=True)
-    return I.merge_snapshots(spark.createDataFrame([], I.SNAPSHOT_SCHEMA), snaps.drop("path"))
+    path = f"{new_run_dir(spark, 'snapshots')}/source_snapshot"
+    I.merge_snapshots(spark.createDataFrame([], I.SNAPSHOT_SCHEMA), snaps.drop("path")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _ingested(spark: SparkSession, folder: str, name: str, sources: tuple[str, ...] = SOURCES) -> Warehouse:

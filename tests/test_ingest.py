@@ -142,3 +142,14 @@ def test_batch_reports_each_file_once_and_days_without_files(spark, files, tmp_p
     status, missing = I.ingest_batch(wh, landed, fetch, days, ("occto_intertie",), dry_run=True)
     assert sorted((r.path.split("/")[-2], r.status) for r in status.collect()) == [("v1", "skipped"), ("v2", "skipped"), ("v3", "failed")]
     assert [tuple(r) for r in missing.collect()] == [("occto_intertie", dt.date(2026, 3, 16))]
+
+
+def test_snapshot_keeps_the_encoding_of_its_first_fetch(files):
+    landed, fetch = files
+    again = fetch.where("fetch_id = 1").withColumns({"fetch_id": F.lit(9).cast("long"), "encoding": F.lit("cp932"), "mode": F.lit("now"), "http_status": F.lit(200),
+                                                     "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 1 DAY"), "metadata": F.create_map(F.lit("try"), F.lit("2"))})
+    log = fetch.unionByName(again)
+    rows = I.snapshot_rows(I.manifest_with_lineage(landed, log), I.csv_lines(landed), log.select(F.col("saved_path").alias("path")), log, require_fetch=True).collect()
+    first = next(r for r in rows if "/v1/" in r.raw_relpath)
+    assert len(rows) == 2 and (first.mode, first.encoding, first.http_status) == ("daily", "", 200)
+    assert first.metadata == {"line_name": LINE, "try": "2"}
