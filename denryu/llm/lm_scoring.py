@@ -1,13 +1,17 @@
 """Score documents by how well a small language model predicts each word from both sides.
 
-The model is a bidirectional window network: the embeddings of the words before and after a
-masked word are summed, passed through a hidden layer and turned into probabilities of the
-masked word.  A document's pseudo-likelihood is the sum of the log-probabilities of all its words.
-
-Words are the corpus's most frequent ones; all others fall into classes by their ending.  With
-so few classes, everything the network can learn from a corpus of any size fits in a table of
-how often each word class stands between each two others.  Spark counts that table over every word of every
-document, and numpy trains the network on it, so training covers all data at a fixed cost.
+A word's probability is that of its class between its neighbours, times that of the word within
+its class.  A document's pseudo-likelihood is the sum of the log-probabilities of all its words.
+
+1.  The class comes from a bidirectional window network: the embeddings of the classes before and
+    after a masked word are summed, passed through a hidden layer and turned into probabilities.
+    The most frequent words are classes of their own; all others fall into classes by their ending.
+    Spark counts how often each class stands between each two others, over every word of every
+    document, and numpy trains the network on that table.
+2.  The word within its class comes from the counts of all words.  The vocabulary holds every word
+    seen at least ``LEAST`` times, so it grows with the corpus.  Rarer words are spelled from their
+    end, each byte given the two behind it, with probabilities counted over all rarer words.  As the
+    last two bytes decide the class, spelling shares out just what the vocabulary leaves of a class.
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from denryu.llm.words import text_rows
+from denryu.llm.words import text_rows, word_hashes
+from denryu.session import checkpoint
 
 CLASSES = 128
 #: Class 0 stands for the text's edge, the last ones for rarer words by their ending.
 ENDINGS = 32
+#: Words seen less often are scored by their spelling.
+LEAST = 10
 
 
 class WordClasses(dict):
@@ -68,10 +75,63 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield found()
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n): how often each word occurs in all texts, lower-cased."""
+    return texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame, size: int) -> list[bytes]:
+    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+
+
 def frequent_words(texts: DataFrame, size: int) -> list[bytes]:
     """The ``size`` most frequent words of all texts, lower-cased."""
-    counts = texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    return most_frequent(count_words(texts), size)
+
+
+def spelling(words: list[bytes]) -> np.ndarray:
+    """One number for each byte of each word and for the word's start: the byte and the two behind it."""
+    data = np.frombuffer(b"  " + b"".join(w + b"  " for w in words), dtype=np.uint8).astype(np.int64)
+    steps = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    return steps[(data[:-2] != 32) | (data[1:-1] != 32)]
+
+
+def _count_spelling(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column("word").to_pylist()
+        step, which = np.unique(spelling(words), return_inverse=True)
+        times = np.repeat(batch.column("n").to_numpy(), [len(w) + 1 for w in words])
+        yield pa.record_batch({"step": step, "n": np.bincount(which, weights=times, minlength=len(step)).astype(np.int64)})
+
+
+class WordCounts:
+    """Log of how often each word occurs; for a word outside the vocabulary, as expected from its spelling."""
+
+    def __init__(self, counts: DataFrame) -> None:
+        known = counts.where(F.col("n") >= LEAST).toArrow()
+        prints = word_hashes(b" ".join(known.column("word").to_pylist()))
+        order = np.argsort(prints)
+        # The last entry keeps every search inside the table.
+        self.prints = np.append(prints[order], np.uint64((1 << 64) - 1))
+        self.logs = np.append(np.log(known.column("n").to_numpy()[order]), 0)
+        steps = counts.where(F.col("n") < LEAST).mapInArrow(_count_spelling, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).orderBy("step").toArrow()
+        self.steps, n = steps.column("step").to_numpy(), steps.column("n").to_numpy()
+        behind = np.bincount(self.steps & 0xFFFF, weights=n, minlength=1 << 16)
+        self.step_logs = np.log(n / behind[self.steps & 0xFFFF])
+        # Two spaces stand behind each word's last byte, so their count is that of all rarer words.
+        self.rare = float(np.log(max(1.0, behind[0x2020])))
+
+    def total(self, text: bytes) -> float:
+        """The sum over all words of ``text``."""
+        prints = word_hashes(text)
+        at = np.searchsorted(self.prints, prints)
+        known = self.prints[at] == prints
+        found = float(self.logs[at[known]].sum())
+        if known.all():
+            return found
+        words = text.split()
+        rare = [words[i] for i in np.flatnonzero(~known)]
+        return found + len(rare) * self.rare + float(self.step_logs[np.searchsorted(self.steps, spelling(rare))].sum())
 
 
 def count_contexts(texts: DataFrame, frequent: list[bytes]) -> np.ndarray:
@@ -133,14 +193,18 @@ def score_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     results = {"n_words": T.LongType(), "log_likelihood": T.DoubleType(), "mean_log_likelihood": T.DoubleType()}
     kept = [f for f in docs.schema.fields if f.name not in results]
     texts = docs.select(F.col(text_col).alias("text"))
-    frequent = frequent_words(texts, CLASSES - ENDINGS - 1)
-    learnt = docs.sparkSession.sparkContext.broadcast(train(count_contexts(texts, frequent)).ravel())
+    counts = checkpoint(count_words(texts))
+    frequent = most_frequent(counts, CLASSES - ENDINGS - 1)
+    table = count_contexts(texts, frequent)
+    # A word's share of its class is its count over that of the class.
+    by_class = train(table) - np.log(np.maximum(table.sum(axis=0), 1)).astype(np.float32)
+    learnt = docs.sparkSession.sparkContext.broadcast((by_class.ravel(), WordCounts(counts)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = WordClasses(frequent)
+        classes, (by_class, counted) = WordClasses(frequent), learnt.value
         for batch, rows in text_rows(batches, text_col, lower=True):
-            found = [learnt.value[classes.places(text)] for text in rows]
-            sums = [float(f.sum(dtype=np.float64)) for f in found]
+            found = [by_class[classes.places(text)] for text in rows]
+            sums = [float(f.sum(dtype=np.float64)) + counted.total(text) for f, text in zip(found, rows, strict=True)]
             own = {f.name: batch.column(f.name) for f in kept}
             yield pa.record_batch(
                 own | {"n_words": pa.array([len(f) for f in found], pa.int64()), "log_likelihood": pa.array(sums, pa.float64()),

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from denryu.llm.lm_scoring import CLASSES, WordClasses, count_contexts, frequent_words, score_texts, train
+from denryu.llm.lm_scoring import CLASSES, LEAST, WordClasses, WordCounts, count_contexts, count_words, frequent_words, score_texts, train
 
 
 def test_counts_and_odd_rows(spark):
@@ -35,3 +35,31 @@ def test_order_matters(spark):
     got = {r.doc_id: r.mean_log_likelihood for r in score_texts(spark.createDataFrame(rows + mixed, "doc_id long, text string")).collect()}
     assert min(v for k, v in got.items() if k < 100) > max(v for k, v in got.items() if k >= 100)
     assert WordClasses([b"a"]).places(b"a b").shape == (2,)
+
+
+def test_words_of_one_class_have_their_own_probabilities(spark):
+    """Words between the same neighbours and with the same ending differ by their counts, rare ones by their spelling."""
+    common = " ".join(f"w{i}" for i in range(CLASSES)) + " "
+    rare = " ".join(f"{a}{b}lking" for a in "bcdfst" for b in "aeiou")
+    # The last word is made up for the test, as garbled text.
+    ends = ["talking", "walking", "sulking", "q#zxing"]
+    rows = [(0, common * 60), (1, "walking " * 30 + "talking " * 15 + rare)] + [(10 + i, f"w1 {w} w2") for i, w in enumerate(ends)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in score_texts(docs).collect()}
+    assert got[11] > got[10] > got[12] > got[13]
+
+
+def test_the_vocabulary_and_the_spelling_share_out_all_words(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(3000)]
+    counts = count_words(spark.createDataFrame([(" ".join(words),)], "text string"))
+    model, seen = WordCounts(counts), {w: words.count(w) for w in set(words)}
+    assert len(model.prints) - 1 == sum(n >= LEAST for n in seen.values())
+    assert all(np.isclose(np.exp(model.total(w.encode())), n) for w, n in seen.items() if n >= LEAST)
+    every = [""]
+    spelled = 0.0
+    for _ in range(4):
+        every = [w + c for w in every for c in "abc"]
+        spelled += sum(np.exp(model.total(w.encode())) for w in every if 0 < seen.get(w, 0) < LEAST)
+    left = sum(n for n in seen.values() if n < LEAST)
+    assert 0 < spelled <= left * 1.0001
