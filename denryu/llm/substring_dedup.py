@@ -6,7 +6,8 @@ super-k-mer partitioning:
 
 1.  A window's key is its minimiser: the smallest hash among its runs of eight words.
     Equal windows have equal keys.  A first pass over the texts emits each document's
-    distinct keys (about one per 22 words), and only keys that two documents share go on.
+    distinct keys (about one per 22 words) with the number of places that have them, and
+    only keys that two documents share go on.
 2.  Consecutive windows with the same key travel together as one packed string of words,
     so a bucket gets about three words for each word of a repeated region, not fifty.
     Equal strings are merged before the shuffle, so a passage that a third of all
@@ -14,10 +15,10 @@ super-k-mer partitioning:
 3.  Each bucket sorts its windows; a run of equal windows gives the smallest id that has
     them.  Joined back to the places the strings came from, this gives the removed words.
 
-Many documents that share a passage put different words around it.  Such windows would all
-land in one bucket, so a key found in more than ``hot_key`` documents is replaced by a
-128-bit fingerprint of each of its windows, and those spread evenly.  A bucket below that
-number holds at most 20,000 strings of some 22 windows, about 200 MB while it is sorted.
+A passage that recurs, in many documents or many times in a few, has different words around
+it.  Such windows would all land in one bucket, so a key found in more than ``hot_key`` places
+is replaced by a 128-bit fingerprint of each of its windows, and those spread evenly.  A bucket
+below that number holds at most 20,000 strings of some 22 windows, about 200 MB while it is sorted.
 """
 
 from __future__ import annotations
@@ -47,16 +48,37 @@ def window_keys(words: np.ndarray, window: int) -> np.ndarray:
     return least.view(np.int64)
 
 
+def key_places(keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a text's windows, and in how many places each occurs.
+
+    A place is a run of windows with the same key.  A seed of ``SEED_WORDS`` lies in no more windows than
+    ``span``; where a text repeats a seed so closely that a run gets longer, it counts as several places.
+    """
+    span = window - min(SEED_WORDS, window) + 1
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] + 1) != 0)
+    found, which = np.unique(keys[starts], return_inverse=True)
+    places = -(-np.diff(starts, append=len(keys)) // span)
+    return found, np.bincount(which, weights=places, minlength=len(found)).astype(np.int64)
+
+
 def _document_keys(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_rows(batches, "text"):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            keys = [np.unique(window_keys(word_hashes(t), window)) for t in texts]
-            yield pa.record_batch({"id": np.repeat(ids, [len(k) for k in keys]), "key": np.concatenate(keys)})
+            keys, places = zip(*(key_places(window_keys(word_hashes(t), window), window) for t in texts), strict=True)
+            yield pa.record_batch({"id": np.repeat(ids, [len(k) for k in keys]), "key": np.concatenate(keys), "places": np.concatenate(places)})
 
     return run
 
 
+def shared_keys(keys: DataFrame, hot_key: int) -> DataFrame:
+    """(key, is_hot) of the keys that two documents have; a hot one occurs in more than ``hot_key`` places."""
+    return (
+        keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("places").alias("n"))
+        .where("low < high").select("key", (F.col("n") > hot_key).alias("is_hot"))
+    )
+
+
 def _packets(window: int):
     """Packed strings of the windows whose key is in the row's ``shared`` or ``hot`` list."""
 
@@ -180,13 +202,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     every = docs.select([f.name for f in keep])
     rows = every.where(F.col(id_col).isNotNull())
     texts = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    keys = texts.mapInArrow(_document_keys(window), "id long, key long")
-    shared = (
-        keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-        .where("low < high").select("key", (F.col("n") > hot_key).alias("is_hot"))
-    )
+    keys = texts.mapInArrow(_document_keys(window), "id long, key long, places long")
     wanted = (
-        keys.join(shared, "key").groupBy(F.col("id").alias("__id"))
+        keys.select("id", "key").join(shared_keys(keys, hot_key), "key").groupBy(F.col("id").alias("__id"))
         .agg(F.collect_set(F.when(~F.col("is_hot"), F.col("key"))).alias("shared"), F.collect_set(F.when(F.col("is_hot"), F.col("key"))).alias("hot"))
     )
     packets = (

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from denryu.llm.substring_dedup import remove_repeated_passages
+from denryu.llm.substring_dedup import key_places, remove_repeated_passages, shared_keys, window_keys
+from denryu.llm.words import word_hashes
 
 
 def brute_force(rows, window):
@@ -53,3 +54,20 @@ def test_null_id_repeated_rows_and_empty_table(spark):
     got = remove_repeated_passages(docs)
     assert sorted(got.select(F.coalesce("doc_id", F.lit(-1)), "n_removed").collect()) == [(-1, 0), (3, 0), (3, 0), (9, 60)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_header_repeated_within_two_documents_is_common(spark):
+    rng = random.Random(3)
+    # The header with the smallest hash of many, so that it is the key of all windows around it.
+    header = min((f"page header of the yearly market report {i}" for i in range(5000)), key=lambda h: window_keys(word_hashes(h.encode()), 8).view("uint64")[0])
+    text = lambda: " ".join(f"{header} {' '.join(str(rng.random()) for _ in range(60))}" for _ in range(200))
+    rows = [(1, text()), (2, text())]
+    found = [(d, *map(int, kn)) for d, t in rows for kn in zip(*key_places(window_keys(word_hashes(t.encode()), 50), 50), strict=True)]
+    shared = shared_keys(spark.createDataFrame(found, "id long, key long, places long"), hot_key=20).collect()
+    assert shared and all(r.is_hot for r in shared)
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), hot_key=20)
+    assert {r.n_removed for r in got.collect()} == {0}
+
+
+def test_a_run_of_one_word_counts_as_many_places():
+    assert key_places(window_keys(word_hashes(b"x " * 4349), 50), 50)[1].tolist() == [100]
