@@ -1,22 +1,19 @@
 """Find passages of a benchmark in documents, with DataFrame functions only.
 
-1.  A window that resembles an item shares at least one run of five words with it.  Documents
-    without any such run drop out in the scan.  Elsewhere, each shared run lines the item up with
-    the text and gives a window of the item's length.
+1.  A window that resembles an item shares at least one run of five words with it.  One pass over
+    the documents joins their runs with the table of the benchmark's runs.  Each shared run lines
+    the item up with the text and gives a window of the item's length.
 2.  Windows and items get a 64-bit SimHash of their words.  The fingerprint is cut into one block
     more than the radius, so fingerprints within the radius agree in at least one block, and an
     equi-join on item length, block number and block value finds them all.
 3.  The exact weighted Jaccard similarity of the five-word shingles decides.
 
-The benchmark is matched in groups of items, each in its own pass over the documents, so a large
-benchmark never has to fit into one plan or broadcast.
+The benchmark stays in a table.  Only a small one is sent to all tasks; a large one is joined by shuffles.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denryu.session import checkpoint
@@ -68,36 +65,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``benchmark`` has ``item_id`` and ``text``.  ``start`` counts words from 0; ``distance`` is that of the SimHashes.
     Words are compared in lower case.  Texts and items that are null or shorter than five words match nothing;
     rows that repeat an id count as one document, and rows without an id are left out.
+    A benchmark of up to ``group_shingles`` runs of five words is sent to all tasks as one group.
     """
-    items = (
-        benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= SHINGLE).distinct()
-        .withColumn("n", F.size("words")).withColumn("total", F.sum("n").over(Window.orderBy("item_id", "words")))
-        .withColumn("turn", F.floor(F.col("total") / group_shingles))
-    )
-    items = checkpoint(_fingerprinted(items))
-    runs = items.select("turn", F.posexplode("shingles").alias("place", "shingle"))
-    known: dict[int, set[int]] = {}
-    for row in runs.select("turn", "shingle").distinct().toLocalIterator():
-        known.setdefault(row.turn, set()).add(row.shingle)
-    # The row number keeps Spark from moving filters below the hashes, where it would hash a text anew for each word.
+    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= SHINGLE).distinct()
+    items = checkpoint(_fingerprinted(items.withColumn("n", F.size("words"))))
+    n_runs = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sent = F.broadcast if n_runs <= group_shingles else lambda table: table
+    lineup = items.select("n", F.posexplode("shingles").alias("place", "shingle")).distinct()
     texts = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-        .withColumn("words", _words("text"))
-        .withColumns({"hashes": F.transform("words", lambda w: F.xxhash64(w)), "row": F.monotonically_increasing_id()})
-        .withColumn("runs", _shingles("hashes"))
+        .withColumn("row", F.xxhash64("text"))
     )
-    return reduce(DataFrame.unionByName, [_leaks(texts, items.where(F.col("turn") == turn), known.get(turn, set()), similarity) for turn in sorted(known) or [0]])
-
-
-def _leaks(texts: DataFrame, items: DataFrame, known: set[int], similarity: float) -> DataFrame:
-    listed = ",".join(f"{h}L" if h > -(1 << 63) else "(-9223372036854775807L - 1L)" for h in sorted(known)) or "NULL"
-    shared = texts.where(F.expr(f"exists(runs, h -> h in ({listed}))"))
-    # The item's runs are at most ``group_shingles`` rows, so they can be sent to all tasks.
-    lineup = items.select("n", F.posexplode("shingles").alias("place", "shingle")).distinct()
-    at = F.col("at") - F.col("place")
+    # The outer form keeps Spark from filtering on the runs below the hashes, where it would hash a text anew for each word.
+    runs = (
+        texts.withColumn("hashes", F.transform(_words("text"), lambda w: F.xxhash64(w)))
+        .select("id", "row", F.posexplode_outer(_shingles("hashes")).alias("at", "shingle"))
+    )
+    place = F.struct((F.col("at") - F.col("place")).alias("start"), "n")
+    # Stored, so that Spark knows how few documents are left and needn't shuffle all texts to fetch theirs.
+    places = checkpoint(runs.join(sent(lineup), "shingle").groupBy("id", "row").agg(F.collect_set(place).alias("places")))
+    start = F.col("start")
     windows = (
-        shared.select("id", "row", "words", F.posexplode("runs").alias("at", "shingle")).join(F.broadcast(lineup), "shingle")
-        .select("id", "row", at.alias("start"), "n", F.slice("words", F.greatest(at, F.lit(0)) + 1, F.col("n") + F.least(at, F.lit(0))).alias("words"))
+        texts.join(places, ["id", "row"]).select("id", _words("text").alias("words"), "places").select("id", "words", F.inline("places"))
+        .select("id", "start", "n", F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n") + F.least(start, F.lit(0))).alias("words"))
         .where(F.size("words") >= SHINGLE).distinct()
     )
     windows = _fingerprinted(windows)
@@ -106,7 +96,7 @@ def _leaks(texts: DataFrame, items: DataFrame, known: set[int], similarity: floa
     right = keys(items, "item_id").withColumnsRenamed({"fingerprint": "item_print", "shingles": "item_shingles"})
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     near = (
-        left.join(F.broadcast(right), ["n", "number", "value"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
+        left.join(sent(right), ["n", "number", "value"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
         .select("id", "item_id", "start", "distance", "shingles", "item_shingles").distinct()
     )
     both = F.size(F.array_intersect(_numbered("shingles"), _numbered("item_shingles")))

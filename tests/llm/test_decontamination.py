@@ -45,3 +45,11 @@ def test_matches_brute_force(spark):
         assert {(r.id, r.item_id) for r in find_leaks(frame, benchmark, group_shingles=group).collect()} == want
     assert find_leaks(frame.limit(0), benchmark).count() == 0
     assert find_leaks(frame, benchmark.limit(0)).count() == 0
+
+
+def test_a_large_benchmark_stays_out_of_the_plan(spark):
+    benchmark = spark.range(400).selectExpr("id as item_id", "concat_ws(' ', transform(sequence(1, 20), i -> concat(id, 'w', i))) as text")
+    docs = benchmark.selectExpr("item_id as doc_id", "concat('before ', text, ' after') as text").where("doc_id < 9")
+    found = find_leaks(docs, benchmark, group_shingles=100)
+    assert len(found._jdf.queryExecution().analyzed().toString()) < 100_000
+    assert sorted((r.id, r.item_id, r.start) for r in found.collect()) == [(i, i, 1) for i in range(9)]
