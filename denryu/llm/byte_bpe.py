@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 from tiktoken import Encoding
@@ -12,6 +13,9 @@ from tokenizers import Tokenizer
 #: How these tokenizers cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast library gives up on much longer runs of white space.
+LONG_GAP = 10_000
+
 
 def byte_signs() -> dict[str, int]:
     """The character by which a byte-level vocabulary writes each byte: printable ones are themselves, others follow from 256."""
@@ -38,12 +42,13 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit numbers."""
-        try:
-            if self.plain or not any(s in text for s in self.special):
-                return np.array(self.fast.encode_ordinary(text), dtype="<u4")
-            return np.array(self.fast.encode(text, allowed_special="all"), dtype="<u4")
-        except ValueError:  # the fast library gives up on very long runs of white space
+        if len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             slow = Tokenizer.from_file(self.path)
             slow.encode_special_tokens = self.plain
-            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            ids = slow.encode(text, add_special_tokens=False).ids
+        elif self.plain or not any(s in text for s in self.special):
+            ids = self.fast.encode_ordinary(text)
+        else:
+            ids = self.fast.encode(text, allowed_special="all")
+        return np.array(ids, dtype="<u4")

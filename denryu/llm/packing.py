@@ -17,11 +17,9 @@ from __future__ import annotations
 import json
 import os
 import random
-import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -29,81 +27,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from denryu.llm.byte_bpe import ByteTokenizer
 from denryu.session import checkpoint
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 Packing = Counter  # sequences by pattern: a tuple of lengths, longest first
 
-_AWKWARD = re.compile(r"\x00|\s (?:\s|$)")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-
-
-def chunks(text: str) -> list[str]:
-    """Cut a text before spaces, where a byte-level BPE tokenizer always starts a new pre-token."""
-    if _AWKWARD.search(text):
-        return _BEFORE_SPACE.split(text)
-    return text.replace(" ", "\x00 ").split("\x00")
-
-
-@cache
-def worker_ids(tokenizer: str) -> TokenIds:
-    """The ids that this Python worker knows; later tasks of the worker go on with them."""
-    return TokenIds(tokenizer)
-
-
-class TokenIds(dict):
-    """Little-endian 32-bit token ids by chunk of text, filled by the tokenizer as needed."""
-
-    def __init__(self, tokenizer: str, limit: int = 1_000_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer), limit
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, number in vocabulary.items():
-            self.sizes[number] = len(token)  # a byte-level vocabulary writes each byte as one character
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        if len(self) > self.limit:
-            self.clear()
-        cut = [chunks(t) for t in texts]
-        new = [chunk for chunk in set().union(*cut) if chunk not in self]
-        self.learn(new)
-        ids = [b"".join(map(self.__getitem__, c)) for c in cut]
-        for chunk in new:
-            if len(chunk) > 100:
-                del self[chunk]
-        return ids
-
-    def learn(self, new: list[str]) -> None:
-        """Tokenize as one text the chunks that stay apart in it, then cut its ids by their sizes in bytes."""
-        apart = [c for c in new if c.startswith(" ") and not c[-1].isspace()]
-        other = [c for c in new if not c.startswith(" ") or c[-1].isspace()]
-        joined, *found = self.tokenizer.encode_batch_fast(["".join(apart), *other], add_special_tokens=False)
-        for chunk, own in zip(other, found, strict=True):
-            self[chunk] = np.array(own.ids, dtype="<u4").tobytes()
-        ids = np.array(joined.ids, dtype="<u4")
-        ends = np.cumsum([len(c.encode()) for c in apart])
-        stops = np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * 4
-        data, start = ids.tobytes(), 0
-        for chunk, stop in zip(apart, stops.tolist(), strict=True):
-            self[chunk], start = data[start:stop], stop
-
 
 def _pieces(id_col: str, text_col: str, tokenizer: str, capacity: int):
     """One row per piece, numbered within its length and task."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, seen, task = worker_ids(tokenizer), Counter(), TaskContext.get().partitionId()
+        encode, seen, task = ByteTokenizer(tokenizer).encode, Counter(), TaskContext.get().partitionId()
         end = np.array([END_ID], dtype="<u4").tobytes()
         for whole in batches:
             for i in range(0, whole.num_rows, 200):
                 batch, rows = whole.slice(i, 200), []
-                tokens = ids.of([t or "" for t in batch.column(text_col).to_pylist()])
-                for doc, own in zip(batch.column(id_col).to_pylist(), tokens, strict=True):
-                    own += end
+                for doc, text in zip(batch.column(id_col).to_pylist(), batch.column(text_col).to_pylist(), strict=True):
+                    own = encode(text or "").tobytes() + end
                     total = len(own) // 4
                     start, stop = 0, (total - 1) % capacity + 1
                     for piece in range(-(-total // capacity)):

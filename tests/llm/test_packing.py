@@ -8,7 +8,8 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from denryu.llm.packing import TOKENIZER, TokenIds, best_fit, crossover, evolve, pack_documents
+from denryu.llm.byte_bpe import ByteTokenizer
+from denryu.llm.packing import TOKENIZER, best_fit, crossover, evolve, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
@@ -20,10 +21,13 @@ def made_up_texts():
 
 
 def test_ids_match_the_tokenizer():
-    texts = ["", " ", "  ", "a  b", "a   b", *made_up_texts()]
-    plain = Tokenizer.from_file(PATH)
-    got = [np.frombuffer(i, dtype="<u4").tolist() for i in TokenIds(PATH).of(texts)]
-    assert [(t, g) for t, g in zip(texts, got, strict=True) if g != plain.encode(t, add_special_tokens=False).ids] == []
+    every_sign = [chr(c) for c in range(0x3000) if not 0xD800 <= c < 0xE000]
+    texts = ["", " ", "  ", "a  b", "a   b", " " * 1_000_000 + "a", " " * 9_999 + "a", "".join(every_sign), " ".join(every_sign), *made_up_texts()]
+    library = Tokenizer.from_file(PATH)
+    for plain in (False, True):
+        library.encode_special_tokens = plain
+        encode = ByteTokenizer(PATH, plain).encode
+        assert [t for t in texts if encode(t).tolist() != library.encode(t, add_special_tokens=False).ids] == []
 
 
 def test_best_fit_and_crossover_keep_every_piece():
