@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No slot code beyond this lands in the years 1 to 9999, at one minute a slot or more.
-_FARTHEST_SLOT = 5_300_000_000
+# No sum of a day and more minutes than these lands in the years 1 to 9999.
+_MOST_MINUTES = 5_300_000_000
 
 
 # Unicode white space, as Python's str.strip removes it (``trim`` only removes ASCII space).
@@ -50,7 +50,8 @@ def slot_code_ts(date_col: Column | str, code_col: Column | str, interval_minute
     day = parse_day(date_col)
     code_text = ustrip(code_col)
     code = F.when(code_text.rlike(r"^[+-]?[0-9]+$"), code_text.try_cast("long"))
-    code_ok = code.isNotNull() & code.between(-_FARTHEST_SLOT, _FARTHEST_SLOT)
+    most = _MOST_MINUTES // interval_minutes
+    code_ok = code.isNotNull() & code.between(-most, most)
     ts = F.when(
         day.isNotNull() & code_ok,
         F.timestamp_add("MINUTE", (code - F.lit(1)) * F.lit(interval_minutes), day),

@@ -10,7 +10,10 @@ folder per run, and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
+from hashlib import md5
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +38,14 @@ from denryu.operators.normalize import (
     biz_day_text,
     slot_cells,
 )
+from denryu.plans import audit
 from denryu.plans import load as L
 from denryu.plans import queries as QY
-from denryu.session import new_run_dir, read_table
-from denryu.specs import FEEDS, MARKET_AREAS, SOURCES
+from denryu.plans.refresh import refresh_from_text
+from denryu.plans.star import FACT_MERGE_KEYS, Warehouse
+from denryu.session import checkpoint, new_run_dir, read_table, shared_dir
+from denryu.sources import export
+from denryu.specs import DEFAULT_LIMIT, FEEDS, MARKET_AREAS, RETENTION_DAYS, SOURCES
 
 TEXT_TABLES = {
     "jepx_spot": "spot_text",
@@ -313,9 +320,11 @@ def run_clock(spark: SparkSession, folder: str) -> Column:
 
 
 def upsert_asset(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored asset dimension after merging every asset the feeds describe."""
-    stored = read_table(spark, folder, "asset_dim")
-    return M.upsert_asset(stored, text_asset_rows(spark, folder), run_clock(spark, folder))
+    """Store the asset dimension after merging every asset the feeds describe."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "assets"))
+    merged = M.upsert_asset(read_table(spark, folder, "asset_dim"), text_asset_rows(spark, folder), run_clock(spark, folder))
+    warehouse.overwrite("dim_asset", merged)
+    return warehouse.read("dim_asset")
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,191 +466,109 @@ def _assets_after_load(spark: SparkSession, folder: str, source_name: str,
     return M.upsert_asset(read_table(spark, folder, "asset_dim"), rows, run_clock(spark, folder))
 
 
-def _dims(spark: SparkSession):
-    areas = area_seed(spark)
-    markets = market_seed(spark)
-    return areas, markets
+def kept_store(spark: SparkSession, folder: str, *sources: str) -> Warehouse:
+    """The kept tables of ``folder``, up to date for the given feeds; only files not loaded before are loaded.
+
+    They live below the shared folder and serve all later lookups over the same input tables.
+    """
+    warehouse = Warehouse(spark, f"{shared_dir(spark)}/denryu/kept-{md5(folder.rstrip('/').encode()).hexdigest()[:12]}")
+    texts = {s: text_table(spark, folder, s) for s in sources}
+    refresh_from_text(warehouse, texts, read_table(spark, folder, "asset_dim"), run_clock(spark, folder))
+    return warehouse
+
+
+def kept_facts(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
+    """The kept facts of one feed."""
+    return kept_store(spark, folder, source_name).read(FEEDS[source_name].fact_table)
+
+
+def _lookup(spark: SparkSession, folder: str, source_name: str, query: Callable[..., DataFrame], dims: tuple[str, ...], params: dict) -> DataFrame:
+    """Run a lookup over the kept facts and dimensions, from the newest months that fill its limit."""
+    limit = QY.check_limit(params.get("limit", DEFAULT_LIMIT))
+    warehouse = kept_store(spark, folder, source_name)
+    tables = [warehouse.read(d) for d in dims]
+    return QY.newest_first(warehouse, FEEDS[source_name].fact_table, lambda facts: query(facts, *tables, **params), limit)
 
 
 def query_spot(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Day-ahead prices and volumes, newest first (default limit 500)."""
-    areas, markets = _dims(spark)
-    return QY.query_spot(load_spot(spark, folder), areas, markets, **params)
+    return _lookup(spark, folder, "jepx_spot", QY.query_spot, ("dim_area", "dim_market"), params)
 
 
 def query_intraday(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Intraday OHLC per slot, newest first."""
-    return QY.query_intraday(load_intraday(spark, folder), **params)
+    return _lookup(spark, folder, "jepx_intraday", QY.query_intraday, (), params)
 
 
 def query_reserve_ratio(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Reserve rates and margins by slot and area, newest first."""
-    areas, _ = _dims(spark)
-    return QY.query_reserve_ratio(load_reserve(spark, folder), areas, **params)
+    return _lookup(spark, folder, "occto_reserve_ratio", QY.query_reserve_ratio, ("dim_area",), params)
 
 
 def query_intertie_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Intertie flows with both end areas, newest first."""
-    areas, _ = _dims(spark)
-    facts, assets = load_with_assets(spark, folder, "occto_intertie")
-    return QY.query_intertie_flow(facts, assets, areas, **params)
+    return _lookup(spark, folder, "occto_intertie", QY.query_intertie_flow, ("dim_asset", "dim_area"), params)
 
 
 def query_trunk_flow(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Trunk-line flows by area and line, newest first."""
-    areas, _ = _dims(spark)
-    facts, assets = load_with_assets(spark, folder, "occto_trunk")
-    return QY.query_trunk_flow(facts, assets, areas, **params)
+    return _lookup(spark, folder, "occto_trunk", QY.query_trunk_flow, ("dim_asset", "dim_area"), params)
 
 
 def query_generation_unit(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Unit generation with fuel, daily total and update time, newest first."""
-    areas, _ = _dims(spark)
-    facts, assets = load_with_assets(spark, folder, "occto_generation_unit")
-    return QY.query_generation_unit(facts, assets, areas, **params)
+    return _lookup(spark, folder, "occto_generation_unit", QY.query_generation_unit, ("dim_asset", "dim_area"), params)
 
 
 def latest_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 48 day-ahead area prices overall."""
-    areas, markets = _dims(spark)
-    return QY.latest_spot_prices(load_spot(spark, folder), areas, markets)
+    return query_spot(spark, folder, limit=48).select("area_name", "market_ts_jst", "area_price_jpy_per_kwh")
 
 
 def intertie_day_profile(spark: SparkSession, folder: str, asset_code: str = "北海道・本州間電力連系設備",
                          day: dt.date | str | None = None) -> DataFrame:
     """Every 5-minute flow of one line over one day; the default day is the line's latest."""
-    facts, assets = load_with_assets(spark, folder, "occto_intertie")
+    warehouse = kept_store(spark, folder, "occto_intertie")
     if day is None:
-        latest = facts.where(F.col("asset_code") == asset_code).agg(F.max("market_ts_jst").alias("t")).first()["t"]
-        day = (latest - dt.timedelta(minutes=5)).date() if latest is not None else dt.date(2000, 1, 1)
-    return QY.intertie_day_profile(facts, assets, asset_code, day)
+        newest = lambda facts: facts.where(F.col("asset_code") == asset_code).orderBy(F.desc("market_ts_jst")).limit(1)
+        latest = QY.newest_first(warehouse, "fact_intertie_flow_5m", newest, 1).first()
+        day = (latest["market_ts_jst"] - dt.timedelta(minutes=5)).date() if latest else dt.date(2000, 1, 1)
+    return QY.intertie_day_profile(warehouse.read("fact_intertie_flow_5m"), warehouse.read("dim_asset"), asset_code, day)
 
 
-# ---------------------------------------------------------------- stored tables from text rows
-
-
-def text_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One snapshot row per text-table file (the file's path stands for its version)."""
-    from denryu.functions import stable_id
-    from denryu.plans.star import SNAPSHOT_SCHEMA
-
-    parts = []
-    for s in SOURCES:
-        t = text_table(spark, folder, s).select("source_file", "biz_date", "fetched_at").distinct()
-        parts.append(t.select(
-            stable_id(F.lit(s), "biz_date", "source_file").alias("snapshot_id"),
-            F.lit(s).alias("source_name"),
-            "biz_date",
-            F.lit(None).cast("string").alias("raw_sha256"),
-            F.regexp_extract("source_file", r"^/landing/(.*)$", 1).alias("raw_relpath"),
-            F.regexp_extract("source_file", r"([^/]+)$", 1).alias("raw_filename"),
-            "fetched_at",
-        ))
-    cols = [f.split(" ")[0] for f in SNAPSHOT_SCHEMA.split(", ")]
-    out = reduce(DataFrame.unionByName, parts)
-    for c in cols:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None))
-    return out.select(*cols)
-
-
-def store_text_loads(spark: SparkSession, folder: str, warehouse=None):
-    """Load every feed's text rows into a warehouse (dimensions, assets, snapshots, facts)."""
-    from denryu.plans.star import Warehouse
-    from denryu.session import new_run_dir
-
-    wh = warehouse or Warehouse(spark, new_run_dir(spark, "text-star"))
-    wh.init_tables(read_table(spark, folder, "asset_dim"))
-    wh.overwrite("dim_market", M.upsert_market(wh.read("dim_market"), market_seed(spark)))
-    snaps = text_snapshots(spark, folder)
-    wh.overwrite("source_snapshot", snaps)
-    clock = run_clock(spark, folder)
-    assets = wh.read("dim_asset")
-    builders = {
-        "occto_intertie": lambda r: M.intertie_assets(r, "asset_code"),
-        "occto_trunk": M.trunk_assets,
-        "occto_generation_unit": M.generation_assets,
-    }
-    gated = {s: L.gate_feed(text_table(spark, folder, s), FEEDS[s]) for s in SOURCES}
-    asset_rows = reduce(DataFrame.unionByName, [builders[s](gated[s].passing) for s in builders])
-    wh.overwrite("dim_asset", M.upsert_asset(assets, asset_rows, clock))
-    assets = wh.read("dim_asset")
-    markets = wh.read("dim_market").select("market_code", "market_id")
-    for s in SOURCES:
-        facts = L.FACT_BUILDERS[s](gated[s].passing)
-        facts = facts.join(
-            snaps.where(F.col("source_name") == s).select(
-                F.concat(F.lit("/landing/"), F.col("raw_relpath")).alias("source_file"), "snapshot_id"
-            ),
-            "source_file",
-            "left",
-        )
-        if "market_code" in facts.columns:
-            facts = facts.join(F.broadcast(markets), "market_code", "left")
-        if s in builders:
-            atype = {"occto_intertie": "intertie", "occto_trunk": "trunk_line"}.get(s, "generation_unit")
-            ids = assets.where(F.col("asset_type") == atype).select("asset_code", "asset_id")
-            facts = facts.join(ids, "asset_code", "left")
-        wh.merge_facts(FEEDS[s].fact_table, facts)
-    return wh
+# ---------------------------------------------------------------- audits of stored tables
 
 
 def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Declared-constraint violations of the fact rows the loads would write, per table and rule."""
-    from denryu.plans.audit import table_constraints as check
-    from denryu.plans.star import FACT_MERGE_KEYS
     from denryu.raw_jobs import upsert_snapshot
 
-    facts = {FEEDS[s].fact_table: load_facts(spark, folder, s) for s in SOURCES}
-    not_null = {
-        "fact_spot_30m": ["market_ts_jst", "market_code", "area_id", "area_name", "source_file", "fetched_at"],
-        "fact_intraday_30m": ["market_ts_jst", "market_code", "contract_count", "source_file", "fetched_at"],
-        "fact_reserve_ratio_30m": ["market_ts_jst", "area_id", "area_name", "block_no", "source_file", "fetched_at"],
-        "fact_intertie_flow_5m": ["market_ts_jst", "asset_code", "actual_flow_mw", "source_file", "fetched_at"],
-        "fact_trunk_flow_30m": ["market_ts_jst", "asset_code", "area_id", "flow_mw", "source_file", "fetched_at"],
-        "fact_generation_unit_30m": ["market_ts_jst", "asset_code", "area_id", "source_file", "fetched_at"],
-    }
-    assets = upsert_asset(spark, folder)
-    facts = {
-        t: (df.withColumn("asset_type", F.lit({"fact_trunk_flow_30m": "trunk_line",
-                                                "fact_generation_unit_30m": "generation_unit"}[t]))
-            if t in ("fact_trunk_flow_30m", "fact_generation_unit_30m") else df)
-        for t, df in facts.items()
-    }
-    return check(facts, FACT_MERGE_KEYS, not_null, area_seed(spark), assets, upsert_snapshot(spark, folder))
+    facts = {FEEDS[s].fact_table: checkpoint(L.FACT_BUILDERS[s](_gated(spark, folder, s).passing)) for s in SOURCES}
+    for table, asset_type in (("fact_trunk_flow_30m", "trunk_line"), ("fact_generation_unit_30m", "generation_unit")):
+        facts[table] = facts[table].withColumn("asset_type", F.lit(asset_type))
+    return audit.table_constraints(facts, FACT_MERGE_KEYS, audit.REQUIRED, area_seed(spark), upsert_asset(spark, folder), upsert_snapshot(spark, folder))
 
 
-def apply_retention(spark: SparkSession, folder: str, as_of: dt.date | None = None, days: int = 3650) -> DataFrame:
+def apply_retention(spark: SparkSession, folder: str, as_of: dt.date | None = None, days: int = RETENTION_DAYS) -> DataFrame:
     """Kept and dropped rows per stored table after the retention window, as of a day.
 
-    The default day is the latest business day in the fetch log.
+    The default day is the latest business day in the fetch log.  The window applies to a version of the kept
+    tables of its own, so lookups go on with all facts.
     """
-    from denryu.plans.audit import apply_retention as retain
-    from denryu.plans.star import Warehouse
-    from denryu.session import new_run_dir
-
     if as_of is None:
         as_of = read_table(spark, folder, "fetch_log").agg(F.max("biz_date").alias("d")).first()["d"]
-    source = store_text_loads(spark, folder)
-    target = Warehouse(spark, new_run_dir(spark, "retained"))
-    return retain(source, target, as_of, days)
+    return audit.apply_retention(kept_store(spark, folder, *SOURCES).fork(f"retained-{uuid4().hex[:12]}"), as_of, days)
 
 
 def export_csv(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """The day-ahead query result as CSV lines (header first), also written as a file."""
-    from denryu.session import checkpoint, new_run_dir
-    from denryu.sources.export import csv_lines, write_csv
-
-    result = checkpoint(query_spot(spark, folder, **params))
-    write_csv(result, new_run_dir(spark, "export-csv"))
-    return csv_lines(result)
+    """The day-ahead query result as CSV lines (header first), also written as a file with CRLF line ends."""
+    lines = checkpoint(export.csv_lines(query_spot(spark, folder, **params)))
+    export.write_lines(lines, new_run_dir(spark, "export-csv"), "\r\n")
+    return lines
 
 
 def export_json(spark: SparkSession, folder: str, **params) -> DataFrame:
     """The day-ahead query result as JSON objects (nulls kept), also written as a file."""
-    from denryu.session import checkpoint, new_run_dir
-    from denryu.sources.export import json_objects, write_json
-
-    result = checkpoint(query_spot(spark, folder, **params))
-    write_json(result, new_run_dir(spark, "export-json"))
-    return json_objects(result)
+    lines = checkpoint(export.json_objects(query_spot(spark, folder, **params)))
+    export.write_lines(lines, new_run_dir(spark, "export-json"))
+    return lines

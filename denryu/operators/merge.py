@@ -136,78 +136,76 @@ def asset_extract(asset_rows: DataFrame) -> DataFrame:
     return latest.select(*[c.strip() for c in ASSET_COLUMNS.split(",")])
 
 
-def upsert_asset(stored: DataFrame, asset_rows: DataFrame, clock: Column) -> DataFrame:
-    """Merge the feeds' assets into the stored asset dimension.
+ATTRIBUTE_SCHEMA = "asset_type string, asset_code string, attribute string, value string, fetched_at timestamp, source_file string"
+_ATTRIBUTES = {
+    "asset_name": "string", "area_id": "smallint", "from_area_id": "smallint", "to_area_id": "smallint", "voltage_kv": "string", "source_type": "string",
+}
+_META = "metadata."
 
-    Files apply in order of ``(fetched_at, source_file)``, the first row per asset within a
-    file counting.  Per asset and file: the name is overwritten; area ids, voltage and fuel
-    take the new value unless it is null; metadata gains the new keys, which replace old
-    ones.  Stored assets keep their id and ``created_at``; new ones get a stable id and
-    ``created_at = clock``.  ``updated_at`` moves to ``clock`` for touched assets only.
+
+def asset_attributes(asset_rows: DataFrame) -> DataFrame:
+    """The value of each attribute of each asset, and the file that set it.
+
+    The first row per asset within a file counts.  Nulls set nothing, so an attribute has its value from the last
+    file, by ``(fetched_at, source_file)``, that has one.  Each metadata key is an attribute of its own.
     """
-    per_file = assets_per_file(asset_rows).select(
-        "asset_type", "asset_code", "asset_name", "source_file", "fetched_at", "row_no",
-        area_id_of(F.col("area_name")).alias("area_id"),
-        area_id_of(F.col("from_area_name")).alias("from_area_id"),
-        area_id_of(F.col("to_area_name")).alias("to_area_id"),
-        "voltage_kv", "source_type", "metadata",
+    per_file = assets_per_file(asset_rows).withColumns(
+        {c: area_id_of(F.col(c.replace("_id", "_name"))).cast("string") for c in ("area_id", "from_area_id", "to_area_id")}
     )
-    order = F.struct("fetched_at", "source_file")
-    key = ["asset_type", "asset_code"]
+    plain = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in _ATTRIBUTES])
+    extra = F.transform(F.map_entries("metadata"), lambda e: F.struct(F.concat(F.lit(_META), e["key"]).alias("attribute"), e["value"].alias("value")))
+    extra = F.coalesce(extra, F.slice(plain, 1, 0))
+    long = per_file.select("asset_type", "asset_code", "fetched_at", "source_file", F.inline(F.concat(plain, extra)))
+    return latest_attributes(long.where("value is not null"))
 
-    def latest_non_null(c: str) -> Column:
-        return F.max_by(F.when(F.col(c).isNotNull(), F.col(c)), F.when(F.col(c).isNotNull(), order)).alias(c)
 
-    folded = per_file.groupBy(*key).agg(
-        F.max_by("asset_name", order).alias("asset_name"),
-        *[latest_non_null(c) for c in ("area_id", "from_area_id", "to_area_id", "voltage_kv", "source_type")],
-    )
-    # Metadata: per key of the map, the value of the latest file that carries it.
-    meta = (
-        per_file.select(*key, "fetched_at", "source_file", F.explode("metadata").alias("mkey", "mvalue"))
-        .groupBy(*key, "mkey")
-        .agg(F.max_by("mvalue", F.struct("fetched_at", "source_file")).alias("mvalue"))
-        .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("mkey", "mvalue"))).alias("new_meta"))
+def latest_attributes(attributes: DataFrame) -> DataFrame:
+    """One row per asset and attribute, from the file fetched last, in whatever order the rows came."""
+    columns = [c.split(" ")[0] for c in ATTRIBUTE_SCHEMA.split(", ")]
+    return latest_per_key(attributes.select(*columns), columns[:3], F.struct("fetched_at", "source_file")).select(*columns)
+
+
+def apply_attributes(stored: DataFrame, attributes: DataFrame, clock: Column) -> DataFrame:
+    """The asset dimension with the given attributes set.
+
+    Stored assets keep their id, ``created_at`` and all attributes that aren't given; new ones get a stable id and
+    ``created_at = clock``.  ``updated_at`` moves to ``clock`` for the given assets only.
+    """
+    is_meta = F.col("attribute").startswith(_META)
+    entry = F.when(is_meta, F.struct(F.substring("attribute", len(_META) + 1, 1_000_000).alias("key"), "value"))
+    incoming = attributes.groupBy("asset_type", "asset_code").agg(
+        *[F.max(F.when(F.col("attribute") == c, F.col("value"))).cast(kind).alias(c) for c, kind in _ATTRIBUTES.items()],
+        F.map_from_entries(F.collect_list(entry)).alias("new_meta"),
     )
-    incoming = folded.join(meta, key, "left")
     s = stored.alias("s")
     n = incoming.alias("n")
-    joined = s.join(n, [F.col(f"s.{k}") == F.col(f"n.{k}") for k in key], "full_outer")
+    joined = s.join(n, [F.col(f"s.{k}") == F.col(f"n.{k}") for k in ("asset_type", "asset_code")], "full_outer")
     touched = F.col("n.asset_type").isNotNull()
     old_meta = F.coalesce(F.col("s.metadata"), F.create_map().cast("map<string,string>"))
-    new_meta = F.coalesce(F.col("n.new_meta"), F.create_map().cast("map<string,string>"))
-    merged_meta = F.map_concat(F.map_filter(old_meta, lambda k, v: ~F.array_contains(F.map_keys(new_meta), k)), new_meta)
+    merged_meta = F.map_concat(F.map_filter(old_meta, lambda k, v: ~F.array_contains(F.map_keys("n.new_meta"), k)), F.col("n.new_meta"))
     asset_type = F.coalesce(F.col("s.asset_type"), F.col("n.asset_type"))
     asset_code = F.coalesce(F.col("s.asset_code"), F.col("n.asset_code"))
     return joined.select(
         F.coalesce(F.col("s.asset_id"), stable_id(asset_type, asset_code)).alias("asset_id"),
         asset_type.alias("asset_type"),
         asset_code.alias("asset_code"),
-        F.when(touched, F.col("n.asset_name")).otherwise(F.col("s.asset_name")).alias("asset_name"),
-        *[
-            F.coalesce(F.col(f"n.{c}"), F.col(f"s.{c}")).alias(c)
-            for c in ("area_id", "from_area_id", "to_area_id", "voltage_kv", "source_type")
-        ],
+        *[F.coalesce(F.col(f"n.{c}"), F.col(f"s.{c}")).cast(kind).alias(c) for c, kind in _ATTRIBUTES.items()],
         F.when(touched, merged_meta).otherwise(F.col("s.metadata")).alias("metadata"),
         F.coalesce(F.col("s.created_at"), clock).alias("created_at"),
         F.when(touched, clock).otherwise(F.col("s.updated_at")).alias("updated_at"),
-    ).select(
-        "asset_id",
-        "asset_type",
-        "asset_code",
-        "asset_name",
-        F.col("area_id").cast("smallint").alias("area_id"),
-        F.col("from_area_id").cast("smallint").alias("from_area_id"),
-        F.col("to_area_id").cast("smallint").alias("to_area_id"),
-        "voltage_kv",
-        "source_type",
-        "metadata",
-        "created_at",
-        "updated_at",
     )
 
 
+def upsert_asset(stored: DataFrame, asset_rows: DataFrame, clock: Column) -> DataFrame:
+    """Merge the feeds' assets into the stored asset dimension.
+
+    Files apply in order of ``(fetched_at, source_file)``, the first row per asset within a
+    file counting.  Names, area ids, voltage and fuel take the new value unless it is null;
+    metadata gains the new keys, which replace old ones.
+    """
+    return apply_attributes(stored, asset_attributes(asset_rows), clock)
+
+
 def surrogate_keys(natural_keys: DataFrame, stored: DataFrame) -> DataFrame:
     """One 64-bit id per ``(asset_type, asset_code)``: stored ids kept, new keys hashed."""
     keys = natural_keys.select("asset_type", "asset_code").unionByName(stored.select("asset_type", "asset_code"))

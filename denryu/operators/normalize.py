@@ -13,7 +13,9 @@ the work is a narrow scan/project per partition plus one small aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,12 +69,20 @@ GENERATION_SLOT = r"^[0-9]{2}:[0-9]{2}\[kWh\]$"
 
 @dataclass
 class Normalized:
-    """Typed rows of one feed and the files rejected while forming them."""
+    """Typed rows of one feed and the files rejected while forming them.
+
+    ``kept`` holds the rows of all files, those with ``bad_time`` included, so that a caller who checks
+    whole files anyway needs no look at the rejects first.  ``rows`` leaves the rejected files out.
+    """
 
     source_name: str
-    rows: DataFrame
+    kept: DataFrame
     rejects: DataFrame
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return join_file_table(self.kept.drop("bad_time"), self.rejects.select("source_file"), "left_anti")
+
 
 def biz_day_text(biz_date: Column | str) -> Column:
     """The business day written ``YYYY/MM/DD``, the form market files use."""
@@ -80,14 +90,14 @@ def biz_day_text(biz_date: Column | str) -> Column:
     return F.date_format(c, "yyyy/MM/dd")
 
 
-def _finish(source_name: str, staged: DataFrame, out_cols: list[Column | str], *, kept: str | None,
-            slots: str | None) -> Normalized:
-    """Reject whole files and project the kept rows.
+def _finish(source_name: str, staged: DataFrame, shape: Callable[[DataFrame], DataFrame], *, kept: bool = False,
+            slots: bool = False) -> Normalized:
+    """Find the files to reject, and shape the kept rows.
 
-    ``staged`` carries ``_keep`` (row belongs to the output), ``_err`` (a kept row whose
+    ``staged`` carries ``_keep`` (row belongs to the output), ``bad_time`` (a kept row whose
     timestamp failed) and optionally ``_slots`` (the row has slot columns).
     """
-    aggs = [F.max(F.col("_err").cast("int")).alias("_any_err")]
+    aggs = [F.max(F.col("bad_time").cast("int")).alias("_any_err")]
     if kept:
         aggs.append(F.max(F.col("_keep").cast("int")).alias("_any_keep"))
     if slots:
@@ -104,8 +114,7 @@ def _finish(source_name: str, staged: DataFrame, out_cols: list[Column | str], *
         per_file.select(F.lit(source_name).alias("source_name"), "source_file", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    good = join_file_table(staged.where("_keep"), rejects.select("source_file"), "left_anti")
-    return Normalized(source_name, good.select(*out_cols), rejects)
+    return Normalized(source_name, shape(staged.where("_keep")), rejects)
 
 
 def normalize_spot(text: DataFrame) -> Normalized:
@@ -121,7 +130,7 @@ def normalize_spot(text: DataFrame) -> Normalized:
         *FILE_COLS,
         keep.alias("_keep"),
         F.when(keep, ts).alias("market_ts_jst"),
-        (keep & err).alias("_err"),
+        (keep & err).alias("bad_time"),
         clean_numeric("system_price_jpy_per_kwh").alias("system_price_jpy_per_kwh"),
         *[clean_numeric(m).alias(m) for m in SPOT_MEASURES],
         F.array(
@@ -131,28 +140,14 @@ def normalize_spot(text: DataFrame) -> Normalized:
             ]
         ).alias("_areas"),
     )
-    result = _finish(SPOT.source_name, staged, ["*"], kept="_keep", slots=None)
-    rows = result.rows.select(
-        "source_file",
-        "biz_date",
-        "fetched_at",
-        "row_no",
-        "market_ts_jst",
-        F.inline("_areas"),
-        "system_price_jpy_per_kwh",
-        *SPOT_MEASURES,
-    ).select(
-        "source_file",
-        "biz_date",
-        "fetched_at",
-        "row_no",
-        "market_ts_jst",
-        "area_name",
-        "system_price_jpy_per_kwh",
-        clean_numeric("area_price").alias("area_price_jpy_per_kwh"),
-        *SPOT_MEASURES,
-    )
-    return Normalized(result.source_name, rows, result.rejects)
+    head = [*FILE_COLS, "bad_time", "market_ts_jst"]
+
+    def per_area(rows: DataFrame) -> DataFrame:
+        areas = rows.select(*head, F.inline("_areas"), "system_price_jpy_per_kwh", *SPOT_MEASURES)
+        price = clean_numeric("area_price").alias("area_price_jpy_per_kwh")
+        return areas.select(*head, "area_name", "system_price_jpy_per_kwh", price, *SPOT_MEASURES)
+
+    return _finish(SPOT.source_name, staged, per_area, kept=True)
 
 
 def normalize_intraday(text: DataFrame) -> Normalized:
@@ -166,11 +161,10 @@ def normalize_intraday(text: DataFrame) -> Normalized:
         *FILE_COLS,
         keep.alias("_keep"),
         F.when(keep, ts).alias("market_ts_jst"),
-        (keep & err).alias("_err"),
+        (keep & err).alias("bad_time"),
         *[clean_numeric(m).alias(m) for m in INTRADAY_MEASURES],
     )
-    out = [*FILE_COLS, "market_ts_jst", *INTRADAY_MEASURES]
-    return _finish(INTRADAY.source_name, staged, out, kept="_keep", slots=None)
+    return _finish(INTRADAY.source_name, staged, lambda rows: rows.drop("_keep"), kept=True)
 
 
 def normalize_reserve(text: DataFrame) -> Normalized:
@@ -184,13 +178,12 @@ def normalize_reserve(text: DataFrame) -> Normalized:
         *FILE_COLS,
         F.lit(True).alias("_keep"),
         ts.alias("market_ts_jst"),
-        err.alias("_err"),
+        err.alias("bad_time"),
         "area_name",
         "block_no",
         *[clean_numeric(m).alias(m) for m in RESERVE_MEASURES],
     )
-    out = [*FILE_COLS, "market_ts_jst", "area_name", "block_no", *RESERVE_MEASURES]
-    return _finish(RESERVE.source_name, staged, out, kept=None, slots=None)
+    return _finish(RESERVE.source_name, staged, lambda rows: rows.drop("_keep"))
 
 
 def normalize_intertie(text: DataFrame) -> Normalized:
@@ -205,23 +198,14 @@ def normalize_intertie(text: DataFrame) -> Normalized:
         *FILE_COLS,
         F.lit(True).alias("_keep"),
         ts.alias("market_ts_jst"),
-        err.alias("_err"),
+        err.alias("bad_time"),
         line.alias("asset_code"),
         line.alias("asset_name"),
         intertie_from(line).alias("source_area_name"),
         intertie_to(line).alias("target_area_name"),
         clean_numeric("actual_flow_mw").alias("actual_flow_mw"),
     )
-    out = [
-        *FILE_COLS,
-        "market_ts_jst",
-        "asset_code",
-        "asset_name",
-        "source_area_name",
-        "target_area_name",
-        "actual_flow_mw",
-    ]
-    return _finish(INTERTIE.source_name, staged, out, kept=None, slots=None)
+    return _finish(INTERTIE.source_name, staged, lambda rows: rows.drop("_keep"))
 
 
 def slot_cells(labels: str, values: str, pattern: str) -> Column:
@@ -239,24 +223,21 @@ def slot_cells(labels: str, values: str, pattern: str) -> Column:
 
 def _normalize_wide(text: DataFrame, source_name: str, pattern: str, select_cols: list[Column],
                     out_cols: list[str]) -> Normalized:
-    cells = slot_cells("slot_labels", "slot_values", pattern)
-    exploded = text.select(
-        *FILE_COLS,
-        "target_date",
-        parse_day("target_date").alias("_day"),
-        *select_cols,
-        F.coalesce(F.size(cells) > 0, F.lit(False)).alias("_slots"),
-        F.explode_outer(cells).alias("_cell"),
+    # A select of its own, so that Spark parses a row's cells before it is spread over its slots, not once a slot.
+    parsed = text.select(
+        *FILE_COLS, "target_date", parse_day("target_date").alias("_day"), *select_cols,
+        slot_cells("slot_labels", "slot_values", pattern).alias("_cells"),
     )
+    exploded = parsed.select("*", F.coalesce(F.size("_cells") > 0, F.lit(False)).alias("_slots"), F.explode_outer("_cells").alias("_cell"))
     ts, err = clock_label_ts("target_date", F.col("_cell.clock_label"), day=F.col("_day"))
     has_cell = F.col("_cell").isNotNull()
     staged = exploded.select(
         "*",
         has_cell.alias("_keep"),
         F.when(has_cell, ts).alias("market_ts_jst"),
-        (has_cell & err).alias("_err"),
+        (has_cell & err).alias("bad_time"),
     )
-    return _finish(source_name, staged, out_cols, kept=None, slots="_slots")
+    return _finish(source_name, staged, lambda rows: rows.select("bad_time", *out_cols), slots=True)
 
 
 def normalize_trunk(text: DataFrame) -> Normalized:

@@ -1,10 +1,9 @@
 """Data-quality checks over normalised rows, per landed file.
 
 Every check groups by the file a row came from, so one bad file never hides or taints
-another.  Checks return violation rows rather than raising; :func:`quality_gate` turns
-them into one pass/fail status per file, stopping at the first failing rule in the
-feed's fixed order.  The counting checks (not-null and range) share one aggregate, which
-Spark computes partially on the map side before the shuffle.
+another.  The single checks return violation rows rather than raising.  :func:`file_checks` finds out
+in one pass which rules a file breaks, for the gate, which names the first one in the
+feed's fixed order.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ RULE_ORDER: tuple[str, ...] = ("reject", "schema", "unique", "not_null", "range"
 # Extra rules a load applies after the gate: unknown area names and stored-table constraints.
 LOAD_RULES: tuple[str, ...] = ("unknown_area", "constraint")
 
-FINDING_SCHEMA = "source_file string, rule string"
-
 
 def _series_col(spec: FeedSpec) -> str | None:
     others = [k for k in spec.key if k != "market_ts_jst"]
@@ -209,55 +206,41 @@ def findings(rule: str, df: DataFrame, file_col: str = "source_file") -> DataFra
     return df.select(F.col(file_col).alias("source_file"), F.lit(rule).alias("rule")).distinct()
 
 
-def _count_findings(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Not-null and range findings from one shared per-file aggregate (one shuffle)."""
-    present = set(rows.columns)
-    nn = [_null_or_empty(rows, c) for c in spec.not_null if c in present]
-    rg = [_out_of_range(c, b) for c, b in spec.ranges.items() if c in present]
-    zero = F.lit(0).cast("long")
-    counts = rows.groupBy("source_file").agg(
-        (sum((F.count_if(c) for c in nn), zero) if nn else zero).alias("_nn"),
-        (sum((F.count_if(c) for c in rg), zero) if rg else zero).alias("_rg"),
-    )
-    stacked = F.inline(
-        F.array(
-            F.struct(F.lit("not_null").alias("rule"), F.col("_nn").alias("n")),
-            F.struct(F.lit("range").alias("rule"), F.col("_rg").alias("n")),
-        )
-    )
-    return counts.select("source_file", stacked).where(F.col("n") > 0).select("source_file", "rule")
-
+def _any(conditions: list[Column]) -> Column:
+    return reduce(Column.__or__, conditions, F.lit(False))
 
-def check_findings(rows: DataFrame, spec: FeedSpec) -> list[DataFrame]:
-    """The row-level checks of the gate for one feed, as finding tables."""
-    return [
-        findings("unique", duplicate_keys(rows, spec)),
-        _count_findings(rows, spec),
-        findings("gaps", time_gaps(rows, spec)),
-    ]
 
+def file_checks(rows: DataFrame, spec: FeedSpec, more: dict[str, Column] | None = None) -> DataFrame:
+    """What every rule finds in each file, from one aggregate over its rows.
 
-def quality_gate(files: DataFrame, finding_tables: list[DataFrame],
-                 rule_order: tuple[str, ...] = RULE_ORDER) -> DataFrame:
-    """One status row per file: ``pass``, or ``fail`` with the first failing rule.
-
-    ``files`` has ``source_name`` and ``source_file``; each finding table has
-    ``source_file`` and ``rule``.  The first rule is the one earliest in ``rule_order``.
+    Returns ``source_file``, ``row_count``, ``bad_time`` and one boolean per rule: ``unique``, ``not_null``, ``range``,
+    ``gaps`` and those of ``more``, whose conditions mark a broken row.  Market times have whole minutes, so the times
+    of an hour are the bits of one number: more rows than bits are duplicates, and the bits of all series together
+    show whether every step has the feed's frequency.
     """
-    order = F.create_map(*[x for i, r in enumerate(rule_order) for x in (F.lit(r), F.lit(i))])
-    spark = files.sparkSession
-    all_findings = reduce(
-        DataFrame.unionByName, finding_tables, spark.createDataFrame([], FINDING_SCHEMA)
-    )
-    first = all_findings.groupBy("source_file").agg(
-        F.min_by("rule", F.try_element_at(order, F.col("rule"))).alias("failed_rule")
-    )
-    return (
-        files.join(first, "source_file", "left")
-        .select(
-            "source_name",
-            "source_file",
-            F.when(F.col("failed_rule").isNull(), F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-            "failed_rule",
+    part = _series_col(spec)
+    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("market_ts_jst"))
+    rules = {
+        "bad_time": F.col("bad_time"),
+        "not_null": _any([_null_or_empty(rows, c) for c in spec.not_null if c in rows.columns]),
+        "range": _any([_out_of_range(c, b) for c, b in spec.ranges.items() if c in rows.columns]),
+        **(more or {}),
+    }
+    found = [F.max(F.coalesce(c, F.lit(False))).alias(r) for r, c in rules.items()]
+    kept = [F.max(r).alias(r) for r in rules]
+    phase = F.col("minute") % spec.frequency_minutes
+    times = [F.min("first").alias("first"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high")]
+    by_series = (
+        rows.withColumn("minute", minute)
+        .groupBy("source_file", F.col(part).alias("part") if part else F.lit(None).alias("part"), F.floor(F.col("minute") / 60).alias("hour"))
+        .agg(
+            F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, int(pmod(minute, 60)))")).alias("bits"), *found,
+            F.min("minute").alias("first"), F.max("minute").alias("last"), F.min(phase).alias("low"), F.max(phase).alias("high"),
         )
     )
+    by_hour = by_series.groupBy("source_file", "hour").agg(
+        F.sum("n").alias("n"), F.max(F.col("n") > F.bit_count("bits")).alias("unique"), F.bit_or("bits").alias("bits"), *kept, *times
+    )
+    by_file = by_hour.groupBy("source_file").agg(F.sum("n").alias("row_count"), F.max("unique").alias("unique"), F.sum(F.bit_count("bits")).alias("slots"), *kept, *times)
+    even = (F.col("low") == F.col("high")) & (F.col("last") - F.col("first") == (F.col("slots") - 1) * spec.frequency_minutes)
+    return by_file.select("source_file", "row_count", *rules, F.coalesce("unique", F.lit(False)).alias("unique"), F.coalesce(~even, F.lit(False)).alias("gaps"))

@@ -8,11 +8,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from denryu.plans.star import FACT_SCHEMAS, Warehouse
+from denryu.plans.star import FACT_MERGE_KEYS, FACT_SCHEMAS, Warehouse
+from denryu.session import checkpoint
 from denryu.specs import FACT_TABLES, RETENTION_DAYS
 
 AUDIT_SCHEMA = "table_name string, reason string, cases bigint"
 CONSTRAINT_SCHEMA = "table_name string, rule string, violations bigint"
+_LINEAGE = ["snapshot_id", "source_file", "fetched_at"]
+#: Columns of stored facts that may not be null.  Ids are null where a fact refers to nothing stored.
+REQUIRED = {
+    "fact_spot_30m": ["market_ts_jst", "market_code", "market_id", "area_id", "area_name", *_LINEAGE],
+    "fact_intraday_30m": ["market_ts_jst", "market_code", "market_id", "contract_count", *_LINEAGE],
+    "fact_reserve_ratio_30m": ["market_ts_jst", "area_id", "area_name", "block_no", *_LINEAGE],
+    "fact_intertie_flow_5m": ["market_ts_jst", "asset_code", "asset_id", "actual_flow_mw", *_LINEAGE],
+    "fact_trunk_flow_30m": ["market_ts_jst", "asset_code", "asset_id", "area_id", "flow_mw", *_LINEAGE],
+    "fact_generation_unit_30m": ["market_ts_jst", "asset_code", "asset_id", "area_id", *_LINEAGE],
+}
+
+
+class RefusedWrite(ValueError):
+    """Rows bound for the stored tables break declared constraints."""
 
 
 def lineage_audit(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
@@ -88,43 +103,34 @@ def table_constraints(facts: dict[str, DataFrame], keys: dict[str, list[str]], n
     return out.where(F.col("violations") > 0)
 
 
-def retention_cutoff(as_of: dt.date, days: int = RETENTION_DAYS) -> dt.datetime:
-    """Midnight of ``as_of - days``: facts before it are dropped."""
-    return dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time.min)
+def refuse_violations(warehouse: Warehouse) -> None:
+    """Raise :class:`RefusedWrite` if the facts or dimensions of the running batch break a constraint.
+
+    Called before a batch ends, so that a refused one changes no table.
+    """
+    snapshots = warehouse.read("source_snapshot").where("mode is not null")  # a file without a fetch row has none
+    found = table_constraints(warehouse.incoming, FACT_MERGE_KEYS, REQUIRED, warehouse.read("dim_area"), warehouse.read("dim_asset"), snapshots).collect()
+    if found:
+        raise RefusedWrite("; ".join(f"{r.table_name}: {r.violations} rows break {r.rule}" for r in found))
 
 
-def apply_retention(source: Warehouse, target: Warehouse, as_of: dt.date, days: int = RETENTION_DAYS) -> DataFrame:
-    """Copy the stored tables to ``target`` without facts older than the window.
+def apply_retention(warehouse: Warehouse, as_of: dt.date, days: int = RETENTION_DAYS) -> DataFrame:
+    """Drop facts older than the window, and the snapshots that only they needed.
 
     A fact stays when ``market_ts_jst`` ≥ midnight of ``as_of - days``; a snapshot stays
     while a kept fact names it or its business day is inside the window, so snapshots
-    never go before their facts.  Month folders entirely before the cutoff are skipped
-    by partition pruning.  Returns kept and dropped counts per table.
+    never go before their facts.  Months before the cutoff are dropped without reading their
+    values.  Returns kept and dropped counts per table.
     """
-    spark = source.spark
-    cutoff = retention_cutoff(as_of, days)
-    cutoff_col = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    counts = []
-    kept_refs: list[DataFrame] = []
-    for table in FACT_SCHEMAS:
-        facts = source.read(table)
-        keep = F.col("market_ts_jst") >= cutoff_col
-        stats = facts.agg(
-            F.count_if(keep).alias("kept"), F.count_if(~keep | F.col("market_ts_jst").isNull()).alias("dropped")
-        ).first()
-        counts.append((table, int(stats["kept"]), int(stats["dropped"])))
-        kept = facts.where(keep & (F.col("ts_month") >= F.lit(cutoff.strftime("%Y-%m"))))
-        kept.write.mode("overwrite").partitionBy("ts_month").parquet(target.path(table))
-        kept_refs.append(kept.select("snapshot_id").distinct())
-    snaps = source.read("source_snapshot")
-    referenced = reduce(DataFrame.unionByName, kept_refs).distinct()
-    in_window = F.col("biz_date") >= F.lit(as_of - dt.timedelta(days=days))
-    flagged = snaps.join(referenced.withColumn("_ref", F.lit(True)), "snapshot_id", "left")
-    kept_snaps = flagged.where(in_window | F.coalesce(F.col("_ref"), F.lit(False))).drop("_ref")
-    target.overwrite("source_snapshot", kept_snaps)
-    n_snap = snaps.count()
-    n_kept = target.read("source_snapshot").count()
-    counts.append(("source_snapshot", n_kept, n_snap - n_kept))
-    for table in ("dim_area", "dim_market", "dim_asset"):
-        target.overwrite(table, source.read(table))
-    return spark.createDataFrame(counts, "table_name string, kept bigint, dropped bigint")
+    first = as_of - dt.timedelta(days=days)
+    with warehouse.batch():
+        dropped = {table: warehouse.drop_before(table, f"{first} 00:00:00") for table in FACT_SCHEMAS}
+        referenced = reduce(DataFrame.unionByName, [warehouse.read(t).select("snapshot_id").distinct() for t in FACT_SCHEMAS]).distinct()
+        stored = warehouse.read("source_snapshot")
+        old = stored.where(F.col("biz_date") < F.lit(first))
+        unused = checkpoint(old.join(referenced, "snapshot_id", "left_anti").select("snapshot_id"))
+        dropped["source_snapshot"] = unused.count()
+        if dropped["source_snapshot"]:
+            warehouse.overwrite("source_snapshot", stored.join(unused, "snapshot_id", "left_anti"))
+        counts = [(table, warehouse.read(table).count(), n) for table, n in dropped.items()]
+    return warehouse.spark.createDataFrame(counts, "table_name string, kept bigint, dropped bigint")

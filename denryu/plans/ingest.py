@@ -1,17 +1,18 @@
 """Ingest: landed files → validated, lineage-stamped star tables.
 
-One job per feed covers every file and business day of a run at once:
+One job covers every file and business day of a run at once:
 
-1. manifest  — path parts, SHA-256, size and fetch outcome per file;
-2. lines     — the Arrow stage decodes, unzips and splits each file into CSV lines
-               (materialised once in the shared checkpoint folder, as every later step
-               reads it);
+1. lines     — the Arrow stage reads each file once: it decodes, unzips and splits it into
+               CSV lines and passes on its hash and size (materialised in the shared
+               checkpoint folder, as every later step reads them);
+2. manifest  — path parts, hash, size and fetch outcome per file;
 3. text rows — cells mapped to the feed's columns **by normalised header name**, so
                reordered or full-width headers still map;
 4. gate      — normalisation rejects, schema drift, duplicate keys, nulls, ranges, gaps,
                then unknown areas and table constraints, first failure per file;
-5. write     — areas and markets, then snapshots and assets, then facts (touched
-               months only).  A dry run stops after the gate and writes nothing.
+5. write     — areas and snapshots, then markets and assets, then facts (touched months
+               only), checked against the declared constraints and published together.
+               A dry run stops after the gate and writes nothing.
 
 Re-running the same files rewrites the same rows, so a run is idempotent; recovery from
 a failed or partial load is a re-run from the landed files.
@@ -22,24 +23,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from denryu.functions import stable_id, ustrip
 from denryu.operators.files import join_file_table
 from denryu.operators.lookups import market_seed
 from denryu.operators.merge import (
+    apply_attributes,
+    asset_attributes,
     generation_assets,
     intertie_assets,
+    latest_attributes,
     trunk_assets,
-    upsert_asset,
     upsert_market,
 )
 from denryu.operators.quality import findings, schema_drift
+from denryu.plans.audit import refuse_violations
 from denryu.plans.load import FACT_BUILDERS, GatedFeed, gate_feed
 from denryu.plans.star import SNAPSHOT_SCHEMA, Warehouse
 from denryu.session import checkpoint
-from denryu.sources.decode import csv_lines, schema_signature
+from denryu.sources.decode import file_lines, schema_signature
 from denryu.sources.landing import manifest_with_lineage
 from denryu.specs import AREAS, FEEDS, SOURCES
 
@@ -153,12 +157,19 @@ def feed_text_rows(lines: DataFrame, source_name: str) -> DataFrame:
 
 
 @dataclass
-class FeedIngest:
-    """Outcome of one feed's ingest."""
+class LandedFiles:
+    """Landed files after one read: a manifest row per file, and their lines by ``feed``."""
 
-    source_name: str
-    status: DataFrame  # STATUS_SCHEMA
-    facts: DataFrame | None  # fact rows written (natural keys), or None on a dry run
+    manifest: DataFrame
+    lines: DataFrame
+
+    def of(self, source_name: str) -> tuple[DataFrame, DataFrame]:
+        return self.manifest.where(F.col("source_name") == source_name), self.lines.where(F.col("feed") == source_name)
+
+
+def source_of(path: str) -> Column:
+    """The source that a landed path names."""
+    return F.regexp_extract(path, r"^/landing/([^/]+)/", 1)
 
 
 def snapshot_rows(manifest: DataFrame, lines: DataFrame, accepted: DataFrame, fetch_log: DataFrame, *,
@@ -269,88 +280,64 @@ def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _asset_rows(source_name: str, rows: DataFrame) -> DataFrame | None:
-    if source_name == "occto_intertie":
-        return intertie_assets(rows, "asset_code")
-    if source_name == "occto_trunk":
-        return trunk_assets(rows)
-    if source_name == "occto_generation_unit":
-        return generation_assets(rows)
-    return None
-
+# Asset type of each feed that describes assets, and its asset rows.
+ASSET_ROWS = {
+    "occto_intertie": ("intertie", lambda rows: intertie_assets(rows, "asset_code")),
+    "occto_trunk": ("trunk_line", trunk_assets),
+    "occto_generation_unit": ("generation_unit", generation_assets),
+}
 
-def gate_landed(landed: DataFrame, fetch_log: DataFrame, source_name: str, *, load_rules: bool = True) -> tuple[GatedFeed, DataFrame, DataFrame]:
-    """Decode and check every landed file of one feed, headers included; also returns their manifest and lines."""
-    spec = FEEDS[source_name]
-    feed_files = landed.where(F.regexp_extract("path", r"^/landing/([^/]+)/", 1) == source_name)
-    manifest = checkpoint(manifest_with_lineage(feed_files, fetch_log).where(F.col("source_name") == source_name))
-    lines = checkpoint(csv_lines(feed_files))
 
-    files = manifest.select(F.col("path").alias("source_file"), "biz_date", "fetched_at")
-    heads = schema_signature(lines).join(manifest.select("path", "source_name"), "path")
-    drift = schema_drift(heads, {source_name: spec.expected_columns}, dict(SLOT_PATTERNS))
-    no_header = manifest.select("path").join(lines.where(F.col("row_no") == 0).select("path"), "path", "left_anti")
-    text = join_file_table(feed_text_rows(lines, source_name), files, "inner")
-    extra = [findings("reject", no_header, "path"), findings("schema", drift, "path")]
-    return gate_feed(text, spec, extra_findings=extra, files=files, load_rules=load_rules), manifest, lines
+def read_landed(landed: DataFrame, fetch_log: DataFrame) -> LandedFiles:
+    """Read the bytes of all landed files once: their lines, and the manifest with each file's hash and fetch."""
+    lines = checkpoint(file_lines(landed).withColumn("feed", source_of("path")), by="feed")
+    hashed = lines.where("raw_sha256 is not null").select("path", "modification_time", "length", "raw_sha256")
+    return LandedFiles(checkpoint(manifest_with_lineage(hashed, fetch_log)), lines)
 
 
-def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, source_name: str, *,
-                clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> FeedIngest:
-    """Ingest every landed file of one feed (all business days in one job)."""
-    spark = warehouse.spark
+def gate_landed(files: LandedFiles, source_name: str, *, load_rules: bool = True) -> GatedFeed:
+    """Check every landed file of one feed, headers included.  A file that can't be read to its end is rejected."""
     spec = FEEDS[source_name]
-    clock = clock if clock is not None else F.current_timestamp()
-    gated, manifest, lines = gate_landed(landed, fetch_log, source_name)
-    files = gated.files
-    counts = gated.normalized.rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
-    status = (
-        gated.status.join(counts, "source_file", "left")
-        .join(files.select("source_file", "biz_date"), "source_file")
-        .select(
-            "source_name",
-            F.col("source_file").alias("path"),
-            "biz_date",
-            F.when(F.col("status") == "pass", F.lit("skipped" if dry_run else "loaded"))
-            .otherwise(F.lit("failed"))
-            .alias("status"),
-            "failed_rule",
-            F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-        )
+    manifest, lines = files.of(source_name)
+    heads = schema_signature(lines).withColumn("source_name", F.lit(source_name))
+    drift = schema_drift(heads, {source_name: spec.expected_columns}, dict(SLOT_PATTERNS))
+    read = lines.groupBy("path").agg(
+        F.max(F.col("row_no") >= 1).alias("has_rows"), (F.max(F.col("error").isNotNull()) | (F.count_if(F.col("row_no") == 0) == 0)).alias("unreadable")
     )
-    status = checkpoint(status)
-    if dry_run:
-        return FeedIngest(source_name, status, None)
-
-    # Dimensions first, then snapshots and assets, then facts.
-    warehouse.init_tables()
-    if source_name in ("jepx_spot", "jepx_intraday"):
-        stored_markets = warehouse.read("dim_market")
-        incoming = market_seed(spark).where(F.col("market_code") == source_name)
-        warehouse.overwrite("dim_market", upsert_market(stored_markets, incoming))
-    accepted = status.where(F.col("status") == "loaded").select("path")
-    snaps = checkpoint(snapshot_rows(manifest, lines, accepted, fetch_log))
-    warehouse.overwrite("source_snapshot", merge_snapshots(warehouse.read("source_snapshot"), snaps.drop("path")))
-
-    passing = gated.passing
-    asset_rows = _asset_rows(source_name, passing)
-    assets = warehouse.read("dim_asset")
-    if asset_rows is not None:
-        assets = upsert_asset(assets, asset_rows, clock)
-        warehouse.overwrite("dim_asset", assets)
-        assets = warehouse.read("dim_asset")
-
-    facts = FACT_BUILDERS[source_name](passing)
-    facts = facts.join(snaps.select(F.col("path").alias("source_file"), "snapshot_id"), "source_file", "left")
-    if source_name in ("jepx_spot", "jepx_intraday"):
-        markets = warehouse.read("dim_market").select("market_code", "market_id")
-        facts = facts.join(F.broadcast(markets), "market_code", "left")
-    if asset_rows is not None:
-        asset_type = {"occto_intertie": "intertie", "occto_trunk": "trunk_line"}.get(source_name, "generation_unit")
-        ids = assets.where(F.col("asset_type") == asset_type).select("asset_code", "asset_id")
+    read = checkpoint(manifest.select("path", "biz_date", "fetched_at").join(read, "path", "left").withColumnRenamed("path", "source_file"))
+    named = read.select("source_file", "biz_date", "fetched_at", F.coalesce("has_rows", F.lit(False)).alias("has_rows"))
+    text = join_file_table(feed_text_rows(lines, source_name), named.drop("has_rows"), "inner")
+    extra = [findings("reject", read.where("coalesce(unreadable, true)")), findings("schema", drift, "path")]
+    return gate_feed(text, spec, extra_findings=extra, files=named, load_rules=load_rules)
+
+
+def write_feed(warehouse: Warehouse, gated: GatedFeed, snapshots: DataFrame, clock: Column, ordered: bool) -> None:
+    """Merge the passing rows of one feed: market or assets first, then facts with their ids.
+
+    ``snapshots`` has the ``snapshot_id`` of each ``source_file``.
+    """
+    spec, spark = gated.spec, warehouse.spark
+    facts = FACT_BUILDERS[spec.source_name](gated.passing).join(snapshots, "source_file", "left")
+    if spec.source_name in ("jepx_spot", "jepx_intraday"):
+        market = market_seed(spark).where(F.col("market_code") == spec.source_name)
+        warehouse.overwrite("dim_market", upsert_market(warehouse.read("dim_market"), market))
+        facts = facts.join(F.broadcast(warehouse.read("dim_market").select("market_code", "market_id")), "market_code", "left")
+    elif spec.source_name in ASSET_ROWS:
+        asset_type, rows_of = ASSET_ROWS[spec.source_name]
+        incoming = checkpoint(asset_attributes(rows_of(gated.passing)))
+        known = checkpoint(latest_attributes(warehouse.read("asset_attribute").unionByName(incoming)))
+        warehouse.overwrite("asset_attribute", known)
+        seen = known.join(incoming.select("asset_type", "asset_code").distinct(), ["asset_type", "asset_code"], "left_semi")
+        warehouse.overwrite("dim_asset", apply_attributes(warehouse.read("dim_asset"), seen, clock))
+        ids = warehouse.read("dim_asset").where(F.col("asset_type") == asset_type).select("asset_code", "asset_id")
         facts = facts.join(ids, "asset_code", "left")
-    warehouse.merge_facts(spec.fact_table, facts, ordered=ordered_merge)
-    return FeedIngest(source_name, status, warehouse.read(spec.fact_table))
+    warehouse.merge_facts(spec.fact_table, facts, ordered=ordered)
+
+
+def ingest_feed(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, source_name: str, *,
+                clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> DataFrame:
+    """Ingest every landed file of one feed (all business days in one job); one status row per file."""
+    return ingest_sources(warehouse, landed, fetch_log, (source_name,), clock=clock, dry_run=dry_run, ordered_merge=ordered_merge)
 
 
 def ingest_result(warehouse: Warehouse, source_name: str) -> DataFrame:
@@ -390,12 +377,29 @@ def ingest_result(warehouse: Warehouse, source_name: str) -> DataFrame:
 
 def ingest_sources(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, sources: tuple[str, ...] = SOURCES,
                    *, clock: Column | None = None, dry_run: bool = False, ordered_merge: bool = False) -> DataFrame:
-    """Ingest several feeds; one per-file status table for all of them."""
-    statuses = [
-        ingest_feed(warehouse, landed, fetch_log, s, clock=clock, dry_run=dry_run, ordered_merge=ordered_merge).status
-        for s in sources
-    ]
-    return reduce(DataFrame.unionByName, statuses, warehouse.spark.createDataFrame([], STATUS_SCHEMA))
+    """Ingest several feeds in one batch; one status row per file of all of them (``STATUS_SCHEMA``).
+
+    Dimensions and snapshots are written before facts.  All tables change together at the end, or none does: rows that
+    break a declared constraint refuse the whole write with :class:`denryu.plans.audit.RefusedWrite`.
+    """
+    clock = clock if clock is not None else F.current_timestamp()
+    files = read_landed(landed.where(source_of("path").isin(*sources)), fetch_log)
+    gated = [gate_landed(files, s) for s in sources]
+    status = reduce(DataFrame.unionByName, [g.files for g in gated]).select(
+        "source_name", F.col("source_file").alias("path"), "biz_date",
+        F.when(F.col("status") == "pass", "skipped" if dry_run else "loaded").otherwise("failed").alias("status"), "failed_rule", "row_count",
+    )
+    status = checkpoint(status)
+    if dry_run:
+        return status
+    with warehouse.batch():
+        warehouse.init_tables()
+        snaps = checkpoint(snapshot_rows(files.manifest, files.lines, status.where("status = 'loaded'").select("path"), fetch_log))
+        warehouse.overwrite("source_snapshot", merge_snapshots(warehouse.read("source_snapshot"), snaps.drop("path")))
+        for g in gated:
+            write_feed(warehouse, g, snaps.select(F.col("path").alias("source_file"), "snapshot_id"), clock, ordered_merge)
+        refuse_violations(warehouse)
+    return status
 
 
 def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame, days: DataFrame,
@@ -413,7 +417,7 @@ def ingest_batch(warehouse: Warehouse, landed: DataFrame, fetch_log: DataFrame,
     from denryu.plans.runs import delivery_check, delivery_plan
     from denryu.sources.landing import raw_scan
 
-    src = F.regexp_extract(F.col("path"), r"^/landing/([^/]+)/", 1)
+    src = source_of("path")
     day = F.try_to_date(F.regexp_extract(F.col("path"), r"^/landing/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
     run_days = days.select("biz_date").distinct()
     selected = (

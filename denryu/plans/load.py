@@ -10,11 +10,12 @@ its keys, nulls included.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from denryu.functions import to_int_checked
+from denryu.functions import clean_numeric, to_int_checked
 from denryu.operators.files import join_file_table
 from denryu.operators.lookups import area_id_of
 from denryu.operators.merge import latest_per_key
@@ -23,11 +24,10 @@ from denryu.operators.normalize import (
     NORMALIZERS,
     RESERVE_MEASURES,
     SPOT_MEASURES,
-    Normalized,
 )
-from denryu.operators.quality import LOAD_RULES, RULE_ORDER, check_findings, findings, quality_gate
+from denryu.operators.quality import LOAD_RULES, RULE_ORDER, file_checks
 from denryu.session import checkpoint
-from denryu.specs import FEEDS, FeedSpec
+from denryu.specs import FeedSpec
 
 STRICT_AREA_FEEDS = ("jepx_spot", "occto_reserve_ratio", "occto_trunk", "occto_generation_unit")
 
@@ -36,89 +36,92 @@ STRICT_AREA_FEEDS = ("jepx_spot", "occto_reserve_ratio", "occto_trunk", "occto_g
 class GatedFeed:
     """A feed after normalisation and checks.
 
-    ``passing`` (the normalised rows of passing files) is formed on first use, so a
-    caller that only needs the statuses runs no join.
+    ``files`` has one row per file: ``source_name, source_file, biz_date, fetched_at, status,
+    failed_rule, row_count``.  ``passing`` (the normalised rows of passing files) is formed on
+    first use, so a caller that only needs the statuses runs no join.
     """
 
     spec: FeedSpec
-    normalized: Normalized
-    files: DataFrame  # source_name, source_file, biz_date, fetched_at
-    status: DataFrame  # source_name, source_file, status, failed_rule
-    _passing: DataFrame | None = None
+    rows: DataFrame
+    files: DataFrame
 
     @property
+    def status(self) -> DataFrame:
+        return self.files.select("source_name", "source_file", "status", "failed_rule")
+
+    @cached_property
     def passing(self) -> DataFrame:
-        if self._passing is None:
-            passing_files = self.status.where(F.col("status") == "pass").select("source_file")
-            self._passing = join_file_table(self.normalized.rows, passing_files, "left_semi")
-        return self._passing
+        return join_file_table(self.rows.drop("bad_time"), self.files.where("status = 'pass'").select("source_file"), "left_semi")
 
 
-def load_findings(rows: DataFrame, spec: FeedSpec) -> list[DataFrame]:
-    """Rules a load adds after the gate: unknown area names and stored-table constraints."""
-    out: list[DataFrame] = []
+def load_rules_of(spec: FeedSpec) -> dict[str, Column]:
+    """Rules a load adds after the gate, as conditions of a broken row: unknown area names and stored-table constraints."""
+    out = {r: F.lit(False) for r in LOAD_RULES}
     if spec.source_name in STRICT_AREA_FEEDS:
-        unknown = rows.where(area_id_of(F.col("area_name")).isNull())
-        out.append(findings("unknown_area", unknown))
-    bad: Column | None = None
+        out["unknown_area"] = area_id_of(F.col("area_name")).isNull()
     if spec.source_name == "occto_reserve_ratio":
-        value, err = to_int_checked(_block_no_value(), -32768, 32767)
-        bad = value.isNull() | err
+        value, err = to_int_checked(clean_numeric("block_no"), -32768, 32767)
+        out["constraint"] = value.isNull() | err
     elif spec.source_name == "occto_trunk":
-        bad = F.col("flow_mw").isNull() | F.col("asset_code").isNull()
+        out["constraint"] = F.col("flow_mw").isNull() | F.col("asset_code").isNull()
     elif spec.source_name == "occto_intertie":
-        bad = F.col("actual_flow_mw").isNull() | F.col("asset_code").isNull()
+        out["constraint"] = F.col("actual_flow_mw").isNull() | F.col("asset_code").isNull()
     elif spec.source_name == "occto_generation_unit":
-        bad = F.col("asset_code").isNull()
-    if bad is not None:
-        out.append(findings("constraint", rows.where(bad)))
+        out["constraint"] = F.col("asset_code").isNull()
     return out
 
 
-def _block_no_value() -> Column:
-    from denryu.functions import clean_numeric
-
-    return clean_numeric("block_no")
-
-
 def gate_feed(text: DataFrame, spec: FeedSpec, *, extra_findings: list[DataFrame] | None = None,
               load_rules: bool = True, files: DataFrame | None = None) -> GatedFeed:
-    """Normalise a feed's text rows, check every file and keep the rows of passing files.
+    """Normalise a feed's text rows and find the first rule that each file breaks, in one pass over them.
 
     ``extra_findings`` adds finding tables (``source_file``, ``rule``) such as schema
     drift.  With ``load_rules`` the unknown-area and constraint rules follow the gate's.
+    ``files`` may name more files than ``text`` has rows of; ``has_rows`` tells which have any.
+    A file with rows of which normalisation keeps none is rejected.
     """
-    normalized = NORMALIZERS[spec.source_name](text)
-    # Every check and the load read the same rows: materialise them once.
-    rows = checkpoint(normalized.rows)
-    normalized = Normalized(normalized.source_name, rows, normalized.rejects.cache())
+    # The checks and the load read the same rows: materialise them once.
+    rows = checkpoint(NORMALIZERS[spec.source_name](text).kept)
+    checks = file_checks(rows, spec, load_rules_of(spec) if load_rules else None)
     if files is None:
-        files = text.select("source_file", "biz_date", "fetched_at").distinct()
-    files = files.select(F.lit(spec.source_name).alias("source_name"), "source_file", "biz_date", "fetched_at")
-    tables = [findings("reject", normalized.rejects), *(extra_findings or []), *check_findings(rows, spec)]
-    order = RULE_ORDER
-    if load_rules:
-        tables += load_findings(rows, spec)
-        order = RULE_ORDER + LOAD_RULES
-    status = quality_gate(files, tables, order).cache()
-    return GatedFeed(spec, normalized, files, status)
+        files = text.select("source_file", "biz_date", "fetched_at").distinct().withColumn("has_rows", F.lit(True))
+    files = files.join(checks, "source_file", "left")
+    order = RULE_ORDER + LOAD_RULES if load_rules else RULE_ORDER
+    broken = {"reject": F.coalesce("bad_time", "has_rows")} | {r: F.col(r) for r in order if r in checks.columns}
+    if extra_findings:
+        extra = reduce(DataFrame.unionByName, extra_findings).groupBy("source_file").agg(F.collect_set("rule").alias("extra"))
+        files = files.join(extra, "source_file", "left")
+        broken |= {r: broken.get(r, F.lit(False)) | F.coalesce(F.array_contains("extra", r), F.lit(False)) for r in ("reject", "schema")}
+    failed = F.coalesce(*[F.when(broken[r], r) for r in order if r in broken])
+    rejected = F.coalesce(failed == "reject", F.lit(False))
+    named = files.select(
+        F.lit(spec.source_name).alias("source_name"), "source_file", "biz_date", "fetched_at",
+        F.when(failed.isNull(), "pass").otherwise("fail").alias("status"), failed.alias("failed_rule"),
+        F.when(rejected, 0).otherwise(F.coalesce("row_count", F.lit(0))).cast("long").alias("row_count"),
+    )
+    return GatedFeed(spec, rows, checkpoint(named))
 
 
-def spot_day_parts(text: DataFrame) -> DataFrame:
-    """Day-ahead lines dealt into one part per file and delivery day, each with that day as its business day.
+def market_day_parts(text: DataFrame, day_column: str) -> DataFrame:
+    """Market lines dealt into one part per file and day, each with that day as its business day.
 
     ``source_file`` names the part: the file, a line feed and the day, so parts sort by file
     and then by day.  Lines whose date isn't written ``YYYY/MM/DD`` belong to no part.
     """
-    day = F.try_to_date("delivery_date", "yyyy/MM/dd")
+    day = F.try_to_date(day_column, "yyyy/MM/dd")
     return (
-        text.withColumn("biz_date", day).where(F.col("delivery_date") == F.date_format("biz_date", "yyyy/MM/dd"))
-        .withColumn("source_file", F.concat("source_file", F.lit("\n"), "delivery_date"))
+        text.withColumn("biz_date", day).where(F.col(day_column) == F.date_format("biz_date", "yyyy/MM/dd"))
+        .withColumn("source_file", F.concat("source_file", F.lit("\n"), day_column))
     )
 
 
+def spot_day_parts(text: DataFrame) -> DataFrame:
+    """Day-ahead lines, one part per file and delivery day."""
+    return market_day_parts(text, "delivery_date")
+
+
 def file_of_part(part: str) -> Column:
-    """The file that a part of :func:`spot_day_parts` comes from."""
+    """The file that a part of :func:`market_day_parts` comes from."""
     return F.substring_index(part, "\n", 1)
 
 
@@ -161,7 +164,7 @@ def reserve_facts(rows: DataFrame) -> DataFrame:
     key = ["market_ts_jst", "area_name"]
     values = ["block_no", *RESERVE_MEASURES, "source_file", "fetched_at", "row_no"]
     latest = latest_per_key(rows.select(*key, *values), key)
-    block, _ = to_int_checked(_block_no_value(), -32768, 32767)
+    block, _ = to_int_checked(clean_numeric("block_no"), -32768, 32767)
     return latest.select(
         "market_ts_jst",
         area_id_of(F.col("area_name")).alias("area_id"),
@@ -235,12 +238,6 @@ FACT_BUILDERS = {
 }
 
 
-def load_feed(text: DataFrame, source_name: str) -> DataFrame:
-    """Fact rows of a feed's text rows: gate every file, then reduce passing rows per key."""
-    gated = gate_feed(text, FEEDS[source_name])
-    return FACT_BUILDERS[source_name](gated.passing)
-
-
 def store_by_month(facts: DataFrame, path: str) -> DataFrame:
     """Write facts partitioned by month of market time, and read them back."""
     (

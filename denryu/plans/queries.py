@@ -11,6 +11,8 @@ column so whole month folders are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 from denryu.operators.files import BROADCAST_FILE_ROWS
 from denryu.specs import DEFAULT_LIMIT, MAX_LIMIT
 
+if TYPE_CHECKING:
+    from denryu.plans.star import Warehouse
+
 TimeArg = dt.datetime | str | None
 
 
@@ -56,6 +61,17 @@ def _top(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
     return ordered.limit(limit) if limit is not None else ordered
 
 
+def newest_first(warehouse: Warehouse, table: str, query: Callable[[DataFrame], DataFrame], limit: int | None) -> DataFrame:
+    """The result of a ``query`` that orders facts newest first, read from as few of the newest months as fill its ``limit``."""
+    months, n = warehouse.months(table)[::-1], 1
+    while limit is not None and n < len(months):
+        result = query(warehouse.read(table, months[:n]))
+        if result.count() >= limit:
+            return result
+        n *= 4
+    return query(warehouse.read(table))
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_FILE_ROWS) -> DataFrame:
     """Broadcast a dimension only when a count proves it small; else leave it to the planner."""
     return F.broadcast(dim) if dim.count() <= max_rows else dim

@@ -90,7 +90,8 @@ def delivery_check(plan: DataFrame, scanned: DataFrame, loaded_rows: DataFrame)
     """Source-days with too few or absent files, empty files and files yielding no rows.
 
     ``scanned`` is the landing table split by path (source, day, file name, length);
-    ``loaded_rows`` has one row per ``path`` with its normalised row count.
+    ``loaded_rows`` has one row per ``path`` with its normalised row count.  Files are
+    reported whether or not their day is planned.
     """
     landed = scanned.select("path", "source_name", "biz_date", "raw_filename", "length")
     per_day = landed.groupBy("source_name", "biz_date").agg(F.count(F.lit(1)).alias("n_files"))
@@ -109,12 +110,11 @@ def delivery_check(plan: DataFrame, scanned: DataFrame, loaded_rows: DataFrame)
         )
         .select("source_name", "biz_date", F.lit(None).cast("string").alias("path"), F.lit("missing").alias("reason"))
     )
-    planned = landed.join(days.select("source_name", "biz_date"), ["source_name", "biz_date"], "left_semi")
-    empty = planned.where(F.col("length") == 0).select(
+    empty = landed.where(F.col("length") == 0).select(
         "source_name", "biz_date", "path", F.lit("empty").alias("reason")
     )
     no_rows = (
-        planned.where(F.col("length") > 0)
+        landed.where(F.col("length") > 0)
         .join(loaded_rows.where(F.col("row_count") > 0).select("path"), "path", "left_anti")
         .select("source_name", "biz_date", "path", F.lit("no_rows").alias("reason"))
     )

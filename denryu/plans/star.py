@@ -2,18 +2,29 @@
 
 Facts are partitioned by the month of ``market_ts_jst`` (``ts_month = 'YYYY-MM'``) and
 sorted by time within each file, so time filters skip whole folders and row groups.  A
-merge rewrites only the month folders its batch touches (dynamic partition overwrite);
-untouched months are never read or written.  Dimensions are small and rewritten whole.
-A missing table reads as empty, so every job can run against a fresh warehouse.
+merge rewrites only the months its batch touches; untouched months are never read or
+written.  Dimensions are small and rewritten whole.  A missing table reads as empty, so
+every job can run against a fresh warehouse.
+
+Nothing is ever written over.  A write goes to a new folder, and a small version file then
+names the folder of every table and month.  All writes of a batch appear together with that
+file or, if the batch fails or breaks a rule, not at all.  Folders that no version needs any
+more stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denryu.operators.lookups import AREA_SCHEMA
-from denryu.operators.merge import latest_per_key, replace_by_key, seed_areas
+from denryu.operators.merge import ATTRIBUTE_SCHEMA, latest_per_key, replace_by_key, seed_areas
 from denryu.session import checkpoint
 from denryu.specs import STAR_KEYS
 
@@ -80,31 +91,107 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 
+#: Tables beside the star: which file set each asset attribute, and which files were judged.
+_OWN_SCHEMAS = {
+    "asset_attribute": ATTRIBUTE_SCHEMA,
+    "judged_file": "path string, source_name string, biz_date date, file_hash string, status string, failed_rule string, row_count bigint",
+}
+_SCHEMAS = TABLE_SCHEMAS | _OWN_SCHEMAS
+
+
 class Warehouse:
-    """A folder of stored tables, one sub-folder per table."""
+    """A folder of stored tables.  ``branch`` names a line of versions of its own over the same folders."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, branch: str = "main"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.branch = branch
+        self._batch: dict | None = None
+        #: Fact rows that the running batch has merged, by table.
+        self.incoming: dict[str, DataFrame] = {}
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    # ------------------------------------------------------------ versions
 
-    def exists(self, table: str) -> bool:
+    def _versions(self):
+        """The file system and the folder of version files."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions-{self.branch}")
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def _newest(self) -> dict:
+        """The newest version: its number, marks, and folders by table and part (a month, or a write)."""
+        fs, folder = self._versions()
+        names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+        for name in (n for n in names if n.endswith(".json")):
+            file = fs.open(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name))
+            text = bytes(file.readAllBytes()).decode()
+            file.close()
+            if text.endswith("\n"):  # the last sign is there once the file is whole
+                return json.loads(text)
+        return {"number": 0, "marks": {}, "tables": {}}
+
+    def _publish(self, version: dict) -> None:
+        fs, folder = self._versions()
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{version['number'] + 1:08d}.json")
+        try:
+            out = fs.create(path, False)
+        except Py4JJavaError as fault:
+            raise RuntimeError(f"another job has published to {self.root} since this one began; run it again") from fault
+        out.write(bytearray((json.dumps(version | {"number": version["number"] + 1}, ensure_ascii=False) + "\n").encode()))
+        out.close()
+
+    @contextmanager
+    def batch(self) -> Iterator[dict]:
+        """Publish all writes inside together at the end; an error leaves every table as it was.
+
+        Yields the version in the making.  A batch inside another one is part of it.
+        """
+        if self._batch is not None:
+            yield self._batch
+            return
+        self._batch, self.incoming = self._newest(), {}
+        before = json.dumps(self._batch)
+        try:
+            yield self._batch
+            if json.dumps(self._batch) != before:
+                self._publish(self._batch)
+        finally:
+            self._batch = None
+
+    def _tables(self) -> dict[str, dict[str, str]]:
+        return (self._batch or self._newest())["tables"]
+
+    def fork(self, branch: str) -> Warehouse:
+        """The same tables under a line of versions of its own; no data is copied."""
+        other = Warehouse(self.spark, self.root, branch)
+        with other.batch() as version:
+            version["tables"] = json.loads(json.dumps(self._tables()))
+        return other
+
+    # ------------------------------------------------------------ reading
 
-    def read(self, table: str) -> DataFrame:
-        """The stored table, or an empty table of its declared schema when absent."""
-        if self.exists(table):
-            return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
-        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+    def exists(self, table: str) -> bool:
+        return table in self._tables()
+
+    def months(self, table: str) -> list[str]:
+        """The stored months of a fact table, oldest first."""
+        return sorted(self._tables().get(table, {}))
+
+    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """The stored table, or some months of a fact table; empty with its declared schema when absent."""
+        parts = self._tables().get(table, {})
+        paths = [path for part, path in parts.items() if months is None or part in months]
+        columns = self.columns(table)
+        if not paths:
+            return self.spark.createDataFrame([], _SCHEMAS[table])
+        return self.spark.read.schema(_SCHEMAS[table]).option("basePath", f"{self.root}/{table}").parquet(*paths).select(*columns)
+
+    def columns(self, table: str) -> list[str]:
+        return [column.split(" ")[0] for column in _SCHEMAS[table].split(", ")]
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
         """Columns of ``df`` cast to the table's declared schema; absent ones become null."""
-        fields = self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema.fields
+        fields = self.spark.createDataFrame([], _SCHEMAS[table]).schema.fields
         return df.select(
             *[
                 (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -112,10 +199,21 @@ class Warehouse:
             ]
         )
 
+    def _write(self, table: str, df: DataFrame) -> str:
+        path = f"{self.root}/{table}/write={uuid.uuid4().hex}"
+        df.write.mode("error").parquet(path)
+        return path
+
     def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace a whole (small) table; the input is materialised first so it may read the table."""
-        out = checkpoint(self.conform(table, df))
-        out.write.mode("overwrite").parquet(self.path(table))
+        """Replace a whole (small) table."""
+        with self.batch() as version:
+            version["tables"][table] = {"": self._write(table, self.conform(table, df))}
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table that isn't split by month."""
+        with self.batch() as version:
+            path = self._write(table, self.conform(table, df))
+            version["tables"].setdefault(table, {})[path.rpartition("=")[2]] = path
 
     def merge_facts(self, table: str, incoming: DataFrame, ordered: bool = False) -> list[str]:
         """Merge one-row-per-key facts into a fact table, rewriting only touched months.
@@ -126,27 +224,52 @@ class Warehouse:
         stored keys the batch lacks stay unchanged.
         """
         key = FACT_MERGE_KEYS[table]
-        cols = [f.name for f in self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema]
-        incoming = self.conform(table, incoming.withColumn("ts_month", F.date_format("market_ts_jst", "yyyy-MM")))
+        incoming = checkpoint(self.conform(table, incoming.withColumn("ts_month", F.date_format("market_ts_jst", "yyyy-MM"))))
         months = sorted(r["ts_month"] for r in incoming.select("ts_month").distinct().collect())
-        if not months:
-            return []
-        stored = self.read(table).where(F.col("ts_month").isin(months))
-        if ordered:
-            both = stored.unionByName(incoming).withColumn("row_no", F.lit(0))
-            merged = checkpoint(latest_per_key(both, key).select(*cols))
-        else:
-            merged = checkpoint(replace_by_key(stored, incoming, key).select(*cols))
+        with self.batch() as version:
+            self.incoming[table] = self.incoming[table].unionByName(incoming) if table in self.incoming else incoming
+            stored = self.read(table, months)
+            if not set(months) & set(self.months(table)):
+                merged = incoming
+            elif ordered:
+                # Of two rows of one file the new one counts.
+                both = stored.withColumn("row_no", F.lit(1)).unionByName(incoming.withColumn("row_no", F.lit(0)))
+                merged = latest_per_key(both, key).select(*self.columns(table))
+            else:
+                merged = replace_by_key(stored, incoming, key)
+            self._store_months(version, table, merged, months)
+        return months
+
+    def _store_months(self, version: dict, table: str, facts: DataFrame, months: list[str]) -> None:
+        path = f"{self.root}/{table}/write={uuid.uuid4().hex}"
         (
             # Range partitioning splits a heavy month over many tasks and keeps files time-sorted.
-            merged.repartitionByRange("ts_month", "market_ts_jst")
+            facts.repartitionByRange("ts_month", "market_ts_jst")
             .sortWithinPartitions("ts_month", "market_ts_jst")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ts_month")
-            .parquet(self.path(table))
+            .write.mode("error").partitionBy("ts_month").parquet(path)
         )
-        return months
+        version["tables"].setdefault(table, {}).update({m: f"{path}/ts_month={m}" for m in months})
+
+    def drop_before(self, table: str, cutoff: str) -> int:
+        """Drop facts before a time (``YYYY-MM-DD HH:MM:SS``); returns their number.
+
+        Whole months leave the version file; only the month of the cutoff is rewritten.
+        """
+        month, old = cutoff[:7], F.col("market_ts_jst") < F.lit(cutoff).cast("timestamp_ntz")
+        with self.batch() as version:
+            parts = version["tables"].get(table, {})
+            past = [m for m in parts if m < month]
+            dropped = self.read(table, past).count()
+            at_cutoff = self.read(table, [month])
+            cut = at_cutoff.where(old).count()
+            if cut:
+                left = checkpoint(at_cutoff.where(~old))
+                past.append(month)
+            for m in past:
+                del parts[m]
+            if cut and not left.isEmpty():
+                self._store_months(version, table, left, [month])
+            return dropped + cut
 
     def init_tables(self, asset_dim: DataFrame | None = None) -> DataFrame:
         """Create every missing table with its declared schema and seed the areas.
@@ -154,27 +277,23 @@ class Warehouse:
         Existing tables and rows are kept.  A given ``asset_dim`` becomes ``dim_asset``
         when that table is absent.  Returns one row per table with its row count.
         """
-        for table in TABLE_SCHEMAS:
-            if self.exists(table):
+        with self.batch() as version:
+            for table in TABLE_SCHEMAS:
+                if self.exists(table):
+                    if table == "dim_area":
+                        stored = self.read(table)
+                        seeded = seed_areas(stored)
+                        if seeded.count() != stored.count():
+                            self.overwrite(table, seeded)
+                    continue
                 if table == "dim_area":
-                    stored = self.read(table)
-                    seeded = seed_areas(stored)
-                    if seeded.count() != stored.count():
-                        self.overwrite(table, seeded)
-                continue
-            if table == "dim_area":
-                self.overwrite(table, seed_areas(self.spark.createDataFrame([], AREA_SCHEMA)))
-            elif table == "dim_asset" and asset_dim is not None:
-                self.overwrite(table, asset_dim)
-            elif table in FACT_SCHEMAS:
-                (
-                    self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-                    .write.mode("overwrite")
-                    .partitionBy("ts_month")
-                    .parquet(self.path(table))
-                )
-            else:
-                self.overwrite(table, self.spark.createDataFrame([], TABLE_SCHEMAS[table]))
+                    self.overwrite(table, seed_areas(self.spark.createDataFrame([], AREA_SCHEMA)))
+                elif table == "dim_asset" and asset_dim is not None:
+                    self.overwrite(table, asset_dim)
+                elif table in FACT_SCHEMAS:
+                    version["tables"][table] = {}
+                else:
+                    self.overwrite(table, self.spark.createDataFrame([], TABLE_SCHEMAS[table]))
         rows = [
             (table, list(STAR_KEYS[table]), table in FACT_SCHEMAS, self.read(table).count())
             for table in TABLE_SCHEMAS

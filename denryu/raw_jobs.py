@@ -108,8 +108,8 @@ def canonical_project(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gates(spark: SparkSession, folder: str) -> list[L.GatedFeed]:
     """Every feed's gate over its text rows and over its landed files."""
-    lf, fl = landed(spark, folder), fetch_log(spark, folder)
-    return [*text_gate(spark, folder), *(I.gate_landed(lf, fl, s, load_rules=False)[0] for s in SOURCES)]
+    files = I.read_landed(landed(spark, folder), fetch_log(spark, folder))
+    return [*text_gate(spark, folder), *(I.gate_landed(files, s, load_rules=False) for s in SOURCES)]
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,12 +124,8 @@ def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     for source_name in SOURCES:
         rows = reduce(DataFrame.unionByName, [g.passing for g in gates if g.spec.source_name == source_name])
         L.store_by_month(L.FACT_BUILDERS[source_name](rows), f"{run}/{FEEDS[source_name].fact_table}")
-    parts = []
-    for g in gates:
-        counts = g.normalized.rows.groupBy("source_file").agg(F.count("*").alias("row_count"))
-        failed = g.status.where("status = 'fail'").join(counts, "source_file", "left")
-        parts.append(failed.select("source_name", "source_file", "failed_rule", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
-    reduce(DataFrame.unionByName, parts).write.parquet(f"{run}/quarantine")
+    failed = [g.files.where("status = 'fail'").select("source_name", "source_file", "failed_rule", "row_count") for g in gates]
+    reduce(DataFrame.unionByName, failed).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 
@@ -187,14 +183,6 @@ def rebuild_star_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(status)
 
 
-def all_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    wh = Warehouse(spark, new_run_dir(spark, "gate"))
-    statuses = [
-        I.ingest_feed(wh, landed(spark, folder), fetch_log(spark, folder), s, dry_run=True).status for s in SOURCES
-    ]
-    return reduce(DataFrame.unionByName, statuses)
-
-
 def delivery_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Files due per source and business day of the fetch log."""
     from denryu.plans.runs import delivery_plan as plan
@@ -204,7 +192,8 @@ def delivery_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised row count per landed file of every feed (no writes)."""
-    return all_statuses(spark, folder).select("path", "row_count")
+    warehouse = Warehouse(spark, new_run_dir(spark, "gate"))
+    return I.ingest_sources(warehouse, landed(spark, folder), fetch_log(spark, folder), dry_run=True).select("path", "row_count")
 
 
 def delivery_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,11 +208,10 @@ def delivery_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store one snapshot per raw file version, folded over every fetch of it in fetch order."""
-    lf, fl = landed(spark, folder), fetch_log(spark, folder)
-    manifest = LZ.manifest_with_lineage(lf, fl)
-    lines = D.csv_lines(lf)
+    fl = fetch_log(spark, folder)
+    files = I.read_landed(landed(spark, folder), fl)
     fetched = fl.where(F.col("saved_path").isNotNull()).select(F.col("saved_path").alias("path")).distinct()
-    snaps = I.snapshot_rows(manifest, lines, fetched, fl, require_fetch=True)
+    snaps = I.snapshot_rows(files.manifest, files.lines, fetched, fl, require_fetch=True)
     path = f"{new_run_dir(spark, 'snapshots')}/source_snapshot"
     I.merge_snapshots(spark.createDataFrame([], I.SNAPSHOT_SCHEMA), snaps.drop("path")).write.parquet(path)
     return spark.read.parquet(path)

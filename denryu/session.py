@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+def checkpoint(df: DataFrame, by: str | None = None) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder, split by the column ``by``, and read it back.
 
     Used where a plan is read more than once (checks and merge over the same rows).  The
     written table cuts the lineage, so a lost executor re-reads it instead of recomputing
@@ -41,5 +41,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/denryu/materialized/{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").partitionBy(*[by] if by else []).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

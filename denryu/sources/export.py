@@ -1,26 +1,21 @@
 """CSV and JSON export of query results.
 
 Rendering is a column expression per row (``to_csv``/``to_json`` of a struct), so it runs
-on the executors; the line numbers come from the result order.  Writing uses Spark's own
-CSV and JSON sinks, one folder per export.
+on the executors; the line numbers come from the result order.  A large export is a folder of
+text parts that follow each other in name order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from denryu.operators.numbering import numbered
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    """Rows numbered from 1 in their current order (``zipWithIndex`` keeps partition order)."""
-    schema = StructType([*df.schema.fields, StructField("_n", LongType())])
-    return df.sparkSession.createDataFrame(df.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1)), schema)
-
-
 def _text_fields(df: DataFrame, ts_format: str) -> list[Column]:
     out = []
     for f in df.schema.fields:
@@ -38,9 +33,8 @@ def csv_lines(result: DataFrame) -> DataFrame:
     timestamps are ``YYYY-MM-DD HH:MM:SS``.  No rows gives no lines, not even a header.
     """
     cols = result.columns
-    numbered = _numbered(result)
-    body = numbered.select(
-        (F.col("_n") + 1).cast("int").alias("line_no"),
+    body = numbered(result, name="_n").select(
+        (F.col("_n") + 2).cast("int").alias("line_no"),
         F.to_csv(
             F.struct(*_text_fields(result, TS_FORMAT)),
             {"quoteAll": "false", "escape": '"', "nullValue": "", "emptyValue": '""', "timestampNTZFormat": TS_FORMAT},
@@ -59,9 +53,8 @@ def _csv_field(text: str) -> str:
 
 def json_objects(result: DataFrame) -> DataFrame:
     """A result as JSON objects, one per row in order, nulls kept and ISO timestamps."""
-    numbered = _numbered(result)
-    return numbered.select(
-        F.col("_n").cast("int").alias("row_no"),
+    return numbered(result, name="_n").select(
+        (F.col("_n") + 1).cast("int").alias("row_no"),
         F.to_json(
             F.struct(*_text_fields(result, ISO_FORMAT)),
             {"ignoreNullFields": "false"},
@@ -69,12 +62,7 @@ def json_objects(result: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(result: DataFrame, path: str) -> None:
-    """Write a result as one CSV file with a header and CRLF line ends."""
-    lines = csv_lines(result).orderBy("line_no").select("line")
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
-
-
-def write_json(result: DataFrame, path: str) -> None:
-    """Write a result as JSON Lines, nulls kept."""
-    json_objects(result).orderBy("row_no").select("json").coalesce(1).write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str, line_end: str = "\n") -> None:
+    """Write numbered text lines (number, text) in order, many at a time."""
+    number, text = lines.columns
+    lines.repartitionByRange(number).sortWithinPartitions(number).select(text).write.mode("error").option("lineSep", line_end).text(path)

@@ -9,7 +9,7 @@ run on a Parquet copy of the files or on the files themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from denryu.operators.merge import latest_per_key
@@ -17,26 +17,6 @@ from denryu.operators.merge import latest_per_key
 _PATH = r"^/landing/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/(?:([^/]+)/)?([^/]+)$"
 
 
-def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files under ``root`` as a table (binary file source, recursive).
-
-    Paths are rewritten relative to ``root`` as ``/landing/...`` so that they match the
-    fetch log whatever the mount point.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            F.concat(F.lit("/landing/"), F.regexp_extract("path", r"^.*?/landing/(.*)$", 1)).alias("path"),
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            "content",
-        )
-    )
-    return files
-
-
 def raw_scan(landed: DataFrame) -> DataFrame:
     """Split each landed path into source, business day, optional version and file name.
 
@@ -78,30 +58,27 @@ def latest_fetch_per_path(fetch_log: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["path"], order)
 
 
-def manifest_with_lineage(landed: DataFrame, fetch_log: DataFrame) -> DataFrame:
+def file_hashes(landed: DataFrame) -> DataFrame:
+    """Path, modification time, length and SHA-256 of each landed file."""
+    return landed.select(
+        "path", "modification_time", F.coalesce(F.octet_length("content").cast("long"), F.col("length")).alias("length"),
+        F.sha2(F.col("content"), 256).alias("raw_sha256"),
+    )
+
+
+def manifest_with_lineage(hashed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """The manifest plus ``raw_relpath``, ``version``, ``fetch_id`` and the fetch's forced codec.
 
-    One pass over the landed files computes the path parts and the hash together; the
-    content column is read once and dropped right after hashing.
+    ``hashed`` has one row per file, as :func:`file_hashes` gives them.
     """
-    scanned = raw_scan(
-        landed.select(
-            "path",
-            "modification_time",
-            "length",
-            F.sha2(F.col("content"), 256).alias("raw_sha256"),
-            F.octet_length("content").cast("long").alias("_octets"),
-        )
-    )
-    fetch = latest_fetch_per_path(fetch_log)
-    joined = scanned.join(fetch, "path", "left")
+    joined = raw_scan(hashed).join(latest_fetch_per_path(fetch_log), "path", "left")
     return joined.select(
         "path",
         "source_name",
         "biz_date",
         "raw_filename",
         "raw_sha256",
-        F.coalesce(F.col("_octets"), F.col("length")).alias("raw_size_bytes"),
+        F.col("length").alias("raw_size_bytes"),
         F.coalesce(F.col("fetch_fetched_at"), F.col("modification_time")).alias("fetched_at"),
         "mode",
         "http_status",
@@ -121,7 +98,7 @@ def raw_manifest(landed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     latest one logged for the path; without one, ``fetched_at`` is the file's modification
     time and the fetch attributes are null.
     """
-    return manifest_with_lineage(landed, fetch_log).select(
+    return manifest_with_lineage(file_hashes(landed), fetch_log).select(
         "path",
         "source_name",
         "biz_date",

@@ -6,14 +6,14 @@ stream's checkpoint records which files were processed, so a stopped job resumes
 it left off without processing a file twice.
 
 Because batch boundaries are arbitrary, facts are merged in file order: a key keeps the
-row of the latest file by ``(fetched_at, path)`` whichever batch brought it, so the
-final tables equal one batch ingest over all files.  There is no lateness cut-off (and
+row of the latest file by ``(fetched_at, path)`` whichever batch brought it, and so does each
+attribute of an asset.  The final tables equal one batch ingest over all files with the same clock.  There is no lateness cut-off (and
 so no watermark): a correction of any age applies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,12 +26,13 @@ LANDED_SCHEMA = "path string, modification_time timestamp, length bigint, conten
 
 def ingest_stream(arrivals: DataFrame, fetch_log: DataFrame, warehouse: Warehouse, checkpoint_dir: str,
                   status_path: str, *, sources: tuple[str, ...] = SOURCES, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  clock: Column | None = None) -> StreamingQuery:
     """Start the continuous ingest of a streaming file table.
 
     ``arrivals`` is a streaming DataFrame of landed files (``path, modification_time,
     length, content``), e.g. ``readStream.format("binaryFile")`` over the landing zone.
-    Per-file statuses are appended to the Parquet table at ``status_path``.
+    Per-file statuses are appended to the Parquet table at ``status_path``.  ``clock`` is the time that touched
+    assets carry, now by default.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +44,7 @@ def ingest_stream(arrivals: DataFrame, fetch_log: DataFrame, warehouse: Warehous
         todo = tuple(s for s in sources if s in present)
         if not todo:
             return
-        status = I.ingest_sources(warehouse, files, fetch_log, todo, ordered_merge=True)
+        status = I.ingest_sources(warehouse, files, fetch_log, todo, clock=clock, ordered_merge=True)
         status.select("source_name", "path", "status", "failed_rule", "row_count").write.mode("append").parquet(
             status_path
         )

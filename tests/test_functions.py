@@ -23,7 +23,8 @@ def test_clean_numeric(spark):
 
 def test_slot_code_ts(spark):
     rows = [("2025/04/01", "1"), ("2025/04/01", "48"), ("2025/04/01", "49"), ("2025-4-1", " 0 "),
-            (" 2025/4/1 ", "2"), ("2025/02/30", "1"), ("2025/04/01", "abc"), ("2025.04.01", "1")]
+            (" 2025/4/1 ", "2"), ("2025/02/30", "1"), ("2025/04/01", "abc"), ("2025.04.01", "1"),
+            ("2025/04/01", "5200000000"), ("2025/04/01", "-5200000000"), ("2025/04/01", "9" * 18), ("2025/04/01", "9" * 40)]
     df = spark.createDataFrame(rows, "d string, c string")
     ts, err = slot_code_ts("d", "c")
     got = [(r[0], r[1]) for r in df.select(ts, err).collect()]
@@ -32,7 +33,7 @@ def test_slot_code_ts(spark):
     assert got[2] == (dt.datetime(2025, 4, 2, 0, 0), False)
     assert got[3] == (dt.datetime(2025, 3, 31, 23, 30), False)
     assert got[4] == (dt.datetime(2025, 4, 1, 0, 30), False)
-    assert got[5:] == [(None, True)] * 3
+    assert got[5:] == [(None, True)] * 7
 
 
 def test_clock_label_ts(spark):

@@ -68,7 +68,7 @@ def test_ingest_revision_idempotency_and_lineage(spark, files):
     landed, fetch = files
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="denryu-wh-"))
     wh.init_tables()
-    status = {r["path"].split("/")[4]: r for r in I.ingest_feed(wh, landed, fetch, "occto_intertie").status.collect()}
+    status = {r["path"].split("/")[4]: r for r in I.ingest_feed(wh, landed, fetch, "occto_intertie").collect()}
     assert status["v1"]["status"] == "loaded" and status["v1"]["row_count"] == 288
     assert status["v2"]["status"] == "loaded"
     assert status["v3"]["status"] == "failed" and status["v3"]["failed_rule"] == "reject"
@@ -105,7 +105,7 @@ def test_dry_run_writes_nothing(spark, files):
     landed, fetch = files
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="denryu-wh-") + "/w")
     out = I.ingest_feed(wh, landed, fetch, "occto_intertie", dry_run=True)
-    assert {r["status"] for r in out.status.collect()} == {"skipped", "failed"}
+    assert {r["status"] for r in out.collect()} == {"skipped", "failed"}
     assert not wh.exists("fact_intertie_flow_5m")
     assert F is not None
 
@@ -121,7 +121,7 @@ def test_gate_names_the_first_broken_rule_of_a_landed_file(spark):
     }
     base, at = "/landing/occto_intertie/2026-03-15", dt.datetime(2026, 3, 15, 18)
     landed = spark.createDataFrame([(f"{base}/{v}/intertie.csv", at, len(c), bytearray(c)) for v, c in contents.items()], LANDED)
-    gated, _, _ = I.gate_landed(landed, spark.createDataFrame([], FETCH), "occto_intertie", load_rules=False)
+    gated = I.gate_landed(I.read_landed(landed, spark.createDataFrame([], FETCH)), "occto_intertie", load_rules=False)
     assert {r.source_file.split("/")[-2]: r.failed_rule for r in gated.status.collect()} == {
         "good": None, "renamed_header": "schema", "extra_header": "schema", "gap": "gaps", "empty": "reject",
     }
@@ -149,7 +149,8 @@ def test_snapshot_keeps_the_encoding_of_its_first_fetch(files):
     again = fetch.where("fetch_id = 1").withColumns({"fetch_id": F.lit(9).cast("long"), "encoding": F.lit("cp932"), "mode": F.lit("now"), "http_status": F.lit(200),
                                                      "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 1 DAY"), "metadata": F.create_map(F.lit("try"), F.lit("2"))})
     log = fetch.unionByName(again)
-    rows = I.snapshot_rows(I.manifest_with_lineage(landed, log), I.csv_lines(landed), log.select(F.col("saved_path").alias("path")), log, require_fetch=True).collect()
+    read = I.read_landed(landed, log)
+    rows = I.snapshot_rows(read.manifest, read.lines, log.select(F.col("saved_path").alias("path")), log, require_fetch=True).collect()
     first = next(r for r in rows if "/v1/" in r.raw_relpath)
     assert len(rows) == 2 and (first.mode, first.encoding, first.http_status) == ("daily", "", 200)
     assert first.metadata == {"line_name": LINE, "try": "2"}
