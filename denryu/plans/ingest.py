@@ -316,11 +316,14 @@ def write_feed(warehouse: Warehouse, gated: GatedFeed, snapshots: DataFrame, clo
 
     ``snapshots`` has the ``snapshot_id`` of each ``source_file``.
     """
-    spec, spark = gated.spec, warehouse.spark
+    spec, market = gated.spec, gated.spec.source_name in ("jepx_spot", "jepx_intraday")
+    if market:
+        seed = market_seed(warehouse.spark).where(F.col("market_code") == spec.source_name)
+        warehouse.overwrite("dim_market", upsert_market(warehouse.read("dim_market"), seed))
+    if gated.files.where("status = 'pass'").isEmpty():
+        return
     facts = FACT_BUILDERS[spec.source_name](gated.passing).join(snapshots, "source_file", "left")
-    if spec.source_name in ("jepx_spot", "jepx_intraday"):
-        market = market_seed(spark).where(F.col("market_code") == spec.source_name)
-        warehouse.overwrite("dim_market", upsert_market(warehouse.read("dim_market"), market))
+    if market:
         facts = facts.join(F.broadcast(warehouse.read("dim_market").select("market_code", "market_id")), "market_code", "left")
     elif spec.source_name in ASSET_ROWS:
         asset_type, rows_of = ASSET_ROWS[spec.source_name]
