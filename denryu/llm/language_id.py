@@ -87,19 +87,24 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = 500, centroids: int = 4) -> LanguageModel:
     """Learn from at most ``sample_docs`` labelled documents of each language, chosen by a hash of their id.
 
-    Rows with a null id, text or language teach nothing.  Each sampled whole text reaches the driver as a
+    Rows with a null id, text or language teach nothing; of rows that repeat an id one does.  Each sampled whole text reaches the driver as a
     vector of 4 KB.  With no labelled row, the model knows no language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id is not null and text is not null and lang is not null")
+    # Three times as many ids as needed have a hash below this share, so a common language sends few rows to its window.
+    share = F.xxhash64("id").cast("double") / 2.0**64 + 0.5
+    ids = known.groupBy("lang").agg(F.approx_count_distinct("id").alias("ids"))
+    few = known.select("id", "lang").join(ids, "lang").where(share * F.col("ids") < 3.0 * sample_docs).select("id", "lang").distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).select("id").distinct()
+    chosen = few.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).select("id").distinct()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.sqrt(gram_counts(t)).astype(np.float16).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.record_batch({"lang": batch.column("lang"), "id": batch.column("id"), "grams": pa.array(rows, pa.binary())})
 
-    sample = known.join(F.broadcast(chosen), "id").select("id", "text", "lang").mapInArrow(run, "lang string, id long, grams binary")
+    one = known.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min(F.struct("lang", "text")).alias("row"))
+    sample = one.select("id", "row.text", "row.lang").mapInArrow(run, "lang string, id long, grams binary")
     found = sample.toArrow().sort_by([("lang", "ascending"), ("id", "ascending")])
     rows = np.array([np.frombuffer(g, dtype=np.float16) for g in found.column("grams").to_pylist()], dtype=np.float64).reshape(-1, PLACES)
     langs = np.array(found.column("lang").to_pylist(), dtype=object)
