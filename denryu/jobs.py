@@ -42,7 +42,7 @@ from denryu.plans import audit
 from denryu.plans import load as L
 from denryu.plans import queries as QY
 from denryu.plans.refresh import refresh_from_text
-from denryu.plans.star import FACT_MERGE_KEYS, Warehouse
+from denryu.plans.star import FACT_MERGE_KEYS, PublishConflict, Warehouse
 from denryu.session import checkpoint, new_run_dir, read_table, shared_dir
 from denryu.sources import export
 from denryu.specs import DEFAULT_LIMIT, FEEDS, MARKET_AREAS, RETENTION_DAYS, SOURCES
@@ -473,8 +473,13 @@ def kept_store(spark: SparkSession, folder: str, *sources: str) -> Warehouse:
     """
     warehouse = Warehouse(spark, f"{shared_dir(spark)}/denryu/kept-{md5(folder.rstrip('/').encode()).hexdigest()[:12]}")
     texts = {s: text_table(spark, folder, s) for s in sources}
-    refresh_from_text(warehouse, texts, read_table(spark, folder, "asset_dim"), run_clock(spark, folder))
-    return warehouse
+    assets, clock = read_table(spark, folder, "asset_dim"), run_clock(spark, folder)
+    while True:
+        try:
+            refresh_from_text(warehouse, texts, assets, clock)
+            return warehouse
+        except PublishConflict:  # another lookup was faster; what it loaded needn't be loaded again
+            continue
 
 
 def kept_facts(spark: SparkSession, folder: str, source_name: str) -> DataFrame:

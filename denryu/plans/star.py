@@ -99,6 +99,10 @@ _OWN_SCHEMAS = {
 _SCHEMAS = TABLE_SCHEMAS | _OWN_SCHEMAS
 
 
+class PublishConflict(RuntimeError):
+    """Another job has published since this one read the tables."""
+
+
 class Warehouse:
     """A folder of stored tables.  ``branch`` names a line of versions of its own over the same folders."""
 
@@ -121,14 +125,16 @@ class Warehouse:
     def _newest(self) -> dict:
         """The newest version: its number, marks, and folders by table and part (a month, or a write)."""
         fs, folder = self._versions()
-        names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
-        for name in (n for n in names if n.endswith(".json")):
+        found = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        names = sorted((n for n in found if n.endswith(".json") and n[0] != "."), reverse=True)
+        for name in names:
             file = fs.open(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name))
             text = bytes(file.readAllBytes()).decode()
             file.close()
             if text.endswith("\n"):  # the last sign is there once the file is whole
-                return json.loads(text)
-        return {"number": 0, "marks": {}, "tables": {}}
+                # A writer that was lost may have left a broken file with a later number.
+                return json.loads(text) | {"number": int(names[0].partition(".")[0])}
+        return {"number": int(names[0].partition(".")[0]) if names else 0, "marks": {}, "tables": {}}
 
     def _publish(self, version: dict) -> None:
         fs, folder = self._versions()
@@ -136,7 +142,7 @@ class Warehouse:
         try:
             out = fs.create(path, False)
         except Py4JJavaError as fault:
-            raise RuntimeError(f"another job has published to {self.root} since this one began; run it again") from fault
+            raise PublishConflict(f"another job has published to {self.root} since this one began; run it again") from fault
         out.write(bytearray((json.dumps(version | {"number": version["number"] + 1}, ensure_ascii=False) + "\n").encode()))
         out.close()
 

@@ -42,6 +42,9 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
         first.overwrite("dim_area", areas)
         second.overwrite("dim_area", areas.limit(3))
     assert first.read("dim_area").count() == 3
+    (tmp_path / "versions-main" / "00000009.json").write_text('{"number"')  # a writer that was lost
+    first.overwrite("dim_area", areas)
+    assert second.read("dim_area").count() == 10
 
 
 def test_refreshes_in_any_order_equal_one_batch(spark, files, tmp_path):
