@@ -12,8 +12,8 @@ def test_stages(spark, tmp_path):
     common, item = text(60), text(40)
     rows = {1: text(300), 2: text(300), 4: "# " * 50, 5: f"{text(90)} {common} {text(90)}", 6: f"{text(89)} six {common} six {text(89)}", 7: f"{text(50)} {item} {text(50)}", 8: None}
     rows[3] = rows[1] + " more"
-    columns = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame([(k, v, None, "made up", 0) for k, v in rows.items()], columns).write.parquet(f"{tmp_path}/documents.parquet")
+    columns = "doc_id long, text string, lang string, source string, n_chars long, kept string, n_removed string"
+    spark.createDataFrame([(k, v, None, "made up", 0, "own", f"own {k}") for k, v in rows.items()], columns).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     left = []
@@ -24,4 +24,6 @@ def test_stages(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{i}")
         left.append({r.doc_id for r in docs.select("doc_id").collect()})
     assert left == [{1, 2, 3, 5, 6, 7}, {1, 2, 5, 6, 7}, {1, 2, 5, 6, 7}, {1, 2, 5, 6}, {1, 2, 5, 6}]
+    own = {r.doc_id: (r.kept, r.n_removed) for r in spark.read.parquet(f"{tmp_path}/3").collect()}
+    assert own == {k: ("own", f"own {k}") for k in own}
     assert len(spark.read.parquet(f"{tmp_path}/2").where("doc_id = 6").first().text.split()) == 180
