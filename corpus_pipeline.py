@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written and read again as the
-next stage's documents.  All but the last return the columns of ``documents``.
+next stage's documents.  All but the last return the columns of ``documents``, whatever their names.
+Rows that share an id are kept or dropped together as near copies and for benchmark passages; rows without an
+id are neither compared with other documents nor with the benchmark.
 """
 
 from __future__ import annotations
@@ -19,9 +21,16 @@ from denryu.llm.substring_dedup import remove_repeated_passages
 from denryu.session import checkpoint
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with all columns but id and text under names that no stage uses, and their own names by these."""
+    names = {f"_own_{i}": c for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed({c: n for n, c in names.items()}), names
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    texts, names = _set_aside(docs)
+    return judge_quality(texts).where("kept").select(texts.columns).withColumnsRenamed(names)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; drop documents left without a word."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    texts, names = _set_aside(docs)
+    cut = remove_repeated_passages(texts).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumns({"n_chars": F.length(text).cast("long"), "text": text}).select(docs.columns)
+    kept = cut.withColumn("text", text).select(texts.columns).withColumnsRenamed(names)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
