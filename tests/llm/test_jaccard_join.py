@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from denryu.llm.components import components
-from denryu.llm.jaccard_join import near_duplicate_groups
+from denryu.llm.jaccard_join import linked_cluster, near_duplicate_groups
 
 
 def brute_force(rows, size, percent):
@@ -44,14 +45,30 @@ def made_up_rows():
     return [*rows, (9001, None), (9002, "  \n"), (9003, "")]
 
 
-@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 4_000_000), (5, 80, 4_000_000), (3, 90, 300)])
-def test_matches_brute_force(spark, size, percent, block):
+@pytest.mark.parametrize(("size", "percent", "block", "hot"), [(3, 90, 1_000_000, 1_000_000), (5, 80, 1_000_000, 1_000_000), (3, 90, 300, 1), (5, 80, 300, 1)])
+def test_matches_brute_force(spark, size, percent, block, hot):
     rows = made_up_rows()
     docs = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, n_shingles int")
-    got = near_duplicate_groups(docs, shingle_words=size, percent=percent, block_shingles=block)
+    got = near_duplicate_groups(docs, shingle_words=size, percent=percent, block_shingles=block, hot_key=hot)
     assert {tuple(r) for r in got.collect()} == brute_force(rows, size, percent)
 
 
+def test_a_chain_of_copies_in_which_only_neighbours_link(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(3 * i, 3 * i + 100))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (1_000_000, 150):
+        got = near_duplicate_groups(docs, shingle_words=3, percent=90, block_shingles=block)
+        assert {tuple(r) for r in got.collect()} == brute_force(rows, 3, 90) == {(i, 98, 0) for i in range(40)}
+
+
+def test_sets_far_from_the_first_one_ask_again():
+    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in (0, 2, 8, 50)]
+    links, far = linked_cluster(sets, 90)
+    assert sorted(map(sorted, links)) == [[0, 1]] and far == [2, 3]
+    links, far = linked_cluster([*sets, np.arange(5, 105, dtype=np.uint64)], 90)
+    assert sorted(map(sorted, links)) == [[0, 1], [0, 4], [2, 4]] and far == [2, 3]
+
+
 def test_null_id_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "A b c")], "doc_id long, text string")
     got = sorted((r.id or -1, r.component_id) for r in near_duplicate_groups(docs).collect())
