@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from denryu import jobs
+from denryu import jobs, raw_jobs
 from denryu.operators import merge as M
 from denryu.operators import quality as Q
 from denryu.operators.normalize import NORMALIZERS
@@ -128,3 +128,19 @@ def test_one_aggregate_finds_what_the_single_checks_find(spark, small):
         found = Q.file_checks(rows.withColumn("bad_time", F.lit(False)), spec).collect()
         for rule, check in {"unique": Q.duplicate_keys, "not_null": Q.not_null_check, "range": Q.range_check, "gaps": Q.time_gaps}.items():
             assert {r.source_file for r in found if r[rule]} == {r.source_file for r in check(rows, spec).collect()}, (source, rule)
+
+
+@pytest.fixture()
+def assets_twice(spark, small, files, tmp_path):
+    """A folder of input tables in which the stored line is registered under three ids."""
+    spark.read.parquet(f"{small}/intraday_text.parquet").write.parquet(f"{tmp_path}/intraday_text.parquet")
+    for name, table in zip(("landed_files", "fetch_log"), files):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    twice = [(i, "intertie", LINE, name, None, 1, 2, None, None, {}, T1, at) for i, name, at in ((7, "old", T1), (9, "new", T2), (8, "new", T2))]
+    spark.createDataFrame(twice, ASSET_SCHEMA).write.parquet(f"{tmp_path}/asset_dim.parquet")
+    return str(tmp_path)
+
+
+def test_lookups_take_assets_registered_under_several_ids(spark, assets_twice):
+    store = jobs.kept_store(spark, assets_twice, "jepx_intraday")
+    assert [(r.asset_id, r.asset_name) for r in store.read("dim_asset").collect()] == [(8, "new")]
