@@ -78,6 +78,11 @@ def test_series_gaps_include_the_ends_of_the_day(spark):
     ]
 
 
+def test_series_gaps_send_no_rows_to_every_task(spark):
+    rows = spark.createDataFrame([("f", DAY, "x", T0)], "source_file string, biz_date date, asset_code string, market_ts_jst timestamp_ntz")
+    assert "Join" not in Q.series_time_gaps(rows, FEEDS["occto_intertie"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_delivery_check_names_missing_empty_and_fruitless_files(spark):
     other = dt.date(2026, 3, 20)
     pairs = spark.createDataFrame([("jepx_spot", DAY), ("occto_intertie", DAY), ("occto_generation_unit", DAY)], "source_name string, biz_date date")
