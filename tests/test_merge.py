@@ -81,3 +81,12 @@ def test_seed_areas_and_markets_repeatable(spark):
     m2 = M.upsert_market(m1, market_seed(spark))
     assert sorted(m1.collect()) == sorted(m2.collect())
     assert area_seed(spark).count() == 10
+
+
+def test_an_asset_gives_one_row_per_file_however_many_times_it_has(spark):
+    rows = spark.createDataFrame(
+        [("f", dt.datetime(2026, 1, 1), n, "p|u", "u", "東京", "LNG", "p", "P", "u") for n in (3, 2, 2)] + [("g", dt.datetime(2026, 1, 1), 1, "p|u", "u", "東京", "LNG", "p", "P", "u")],
+        "source_file string, fetched_at timestamp, row_no int, asset_code string, asset_name string, area_name string, source_type string, plant_code string, plant_name string, unit_name string",
+    )
+    assert sorted((r.source_file, r.row_no) for r in M.generation_assets(rows).collect()) == [("f", 2), ("g", 1)]
+    assert sorted((r.source_file, r.row_no) for r in M.intertie_assets(rows, "asset_code").collect()) == [("f", 2), ("g", 1)]
