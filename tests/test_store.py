@@ -144,3 +144,7 @@ def assets_twice(spark, small, files, tmp_path):
 def test_lookups_take_assets_registered_under_several_ids(spark, assets_twice):
     store = jobs.kept_store(spark, assets_twice, "jepx_intraday")
     assert [(r.asset_id, r.asset_name) for r in store.read("dim_asset").collect()] == [(8, "new")]
+
+
+def test_ingest_takes_assets_registered_under_several_ids(spark, assets_twice):
+    assert raw_jobs.ingest_intertie_files(spark, assets_twice).count() == 288
