@@ -132,7 +132,7 @@ def _run(spark: SparkSession, folder: str, from_date: dt.date | None, to_date: d
         raise ValueError("the fetch log is empty; name the first and last day of the run")
     days = date_spine(spark, "backfill", clock=log["clock"] or dt.datetime.now(dt.timezone.utc), from_date=from_date or log["first"], to_date=to_date or log["last"])
     warehouse = Warehouse(spark, new_run_dir(spark, "run-report"))
-    warehouse.init_tables(read_table(spark, folder, "asset_dim"))
+    warehouse.init_tables(jobs.stored_assets(spark, folder))
     status, _ = ingest_batch(warehouse, landed, fetch_log, days, sources)
     return days, status, raw_scan(landed.drop("content"))
 
