@@ -70,3 +70,16 @@ def test_slot_codes_have_no_cap(spark):
     ts, err = slot_code_ts("d", "c")
     got = spark.createDataFrame([("2025/04/01", c) for c in codes], "d string, c string").select(ts.cast("string").alias("ts"), err.alias("err")).collect()
     assert got[0]["ts"] == "2025-04-01 00:00:00" and got[1]["ts"].startswith("5447") and [r["err"] for r in got] == [False, False, True, True]
+
+
+def test_text_with_line_ends_is_cleaned_before_it_is_read(spark):
+    ends = ["", "\n", "\r\n", "\x85", "\u2028"]
+    assert one_col(spark, [f"12{e}" for e in ends], clean_numeric) == [12.0] * 5
+    labels = [f"00:30{e}" for e in ends]
+    assert one_col(spark, labels, lambda c: clock_label_ts(F.lit("2026/03/15"), c)[0]) == [dt.datetime(2026, 3, 15, 0, 30)] * 5
+
+
+def test_plain_numbers_are_read_without_cleaning(spark):
+    """Cleaning costs more than reading, so it comes second."""
+    plan = spark.createDataFrame([], "v string").repartition(2).select(clean_numeric("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("RLIKE") < plan.index("translate(")
