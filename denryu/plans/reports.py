@@ -59,7 +59,8 @@ def revisions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
         "market_ts_jst", series_of(spec).alias("series"), "source_file", "fetched_at", "row_no",
         F.struct(*(_stored_value(m).alias(m) for m in measures)).alias("new"),
     )
-    versions = dedupe_first(versions, ["source_file", "market_ts_jst", "series"])
+    # Dealt out by fact once, for both the first row per file and the order of files.
+    versions = dedupe_first(versions.repartition("series", "market_ts_jst"), ["source_file", "market_ts_jst", "series"])
     by_file = Window.partitionBy("series", "market_ts_jst").orderBy("fetched_at", "source_file")
     changed = versions.withColumns({"previous_file": F.lag("source_file").over(by_file), "old": F.lag("new").over(by_file)})
     values = F.array(*(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from denryu.operators.quality import file_checks
 from denryu.plans import load as L
 from denryu.plans import reports as R
 from denryu.specs import FEEDS
@@ -78,3 +79,22 @@ def test_run_report_counts_days_without_files(spark):
         ("jepx_spot", one, 1, 1, 0), ("jepx_spot", two, 0, 0, 1), ("occto_intertie", one, 0, 0, 1), ("occto_intertie", two, 0, 1, 0),
         ("occto_trunk", one, 0, 0, 10), ("occto_trunk", two, 0, 0, 10),
     ]
+
+
+def _sorts_below_the_last_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning"), "Sort" in plan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_facts_are_dealt_out_once_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([], "market_ts_jst timestamp_ntz, asset_code string, area_name string, generation_kwh double, daily_total_kwh double, "
+                                     "updated_at_jst timestamp_ntz, source_file string, fetched_at timestamp, row_no int").repartition(2)
+    assert _sorts_below_the_last_shuffle(L.generation_facts(rows)) == (1, False)
+    assert _sorts_below_the_last_shuffle(R.revisions(rows, FEEDS["occto_generation_unit"])) == (1, False)
+
+
+def test_checks_deal_rows_out_before_they_count_them(spark):
+    spec = FEEDS["occto_generation_unit"]
+    rows = spark.createDataFrame([], "source_file string, market_ts_jst timestamp_ntz, asset_code string, generation_kwh double, bad_time boolean").repartition(2)
+    plan = file_checks(rows, spec)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rpartition("Exchange hashpartitioning")[2]
